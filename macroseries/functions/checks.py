@@ -1,0 +1,14 @@
+"""Assertions evaluated inside a Spark job.
+
+A failing row raises in the executor that sees it, so a malformed input stops
+the job before anything downstream is written, without collecting data to
+the driver first.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def fail_when(condition: Column, message: Column) -> Column:
+    """A predicate that is true for good rows and raises on the first bad one."""
+    return F.when(condition, F.raise_error(message)).otherwise(F.lit(True))
