@@ -110,21 +110,6 @@ def fetch_responses(plan: DataFrame, transport: Transport, run_date: dt.date, pa
     return with_url.mapInPandas(fetch_batches(transport, run_date), RESPONSE_SCHEMA)
 
 
-def replay_responses(plan: DataFrame, snapshot_files: DataFrame, run_date: dt.date) -> DataFrame:
-    """Responses served from an existing bronze archive instead of the network:
-    each planned series gets the body of its newest archived version.  Useful to
-    re-land an archive into a new bronze folder."""
-    from macroseries.sources.bronze import latest_versions, version_listing, attach_content
-
-    latest = latest_versions(version_listing(snapshot_files))
-    bodies = attach_content(latest, snapshot_files).select("series_code", F.col("content").alias("body"))
-    return plan.join(bodies, "series_code", "inner").select(
-        "series_code", F.lit(run_date).cast("date").alias("run_date"), F.col("endpoint").alias("url"),
-        F.lit(200).alias("http_status"), F.lit("ok").alias("outcome"), F.lit(0).alias("elapsed_ms"),
-        F.lit(None).cast("string").alias("error_message"), "body",
-    )
-
-
 def land_responses(responses: DataFrame, bronze_root: str) -> None:
     """Store each successful body under ``series_code=<s>/run_date=<d>/``,
     replacing only the (series, day) folders being written."""
@@ -140,8 +125,45 @@ def land_responses(responses: DataFrame, bronze_root: str) -> None:
 
 def read_landed(spark: SparkSession, bronze_root: str) -> DataFrame:
     """The landed bronze folder as (series_code, run_date, path, body)."""
-    text = spark.read.option("wholetext", True).text(bronze_root)
+    text = spark.read.option("basePath", bronze_root).text(bronze_root, wholetext=True)
     return text.select(
-        "series_code", F.col("run_date").cast("date").alias("run_date"),
-        F.input_file_name().alias("path"), F.col("value").alias("body"),
+        F.col("series_code").cast("string").alias("series_code"),
+        F.col("run_date").cast("date").alias("run_date"),
+        F.input_file_name().alias("path"),
+        F.col("value").alias("body"),
     )
+
+
+def landed_listing(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """One row per landed object: series, run date, path and size in bytes."""
+    return read_landed(spark, bronze_root).select(
+        "series_code", "run_date", "path", F.octet_length("body").cast("bigint").alias("size_bytes")
+    )
+
+
+def extract(plan: DataFrame, responses_for: Callable[[DataFrame], DataFrame], bronze_root: str) -> DataFrame:
+    """Fetch the planned requests with ``responses_for`` and land the bodies.
+
+    ``responses_for`` maps the plan to response rows (``RESPONSE_SCHEMA``);
+    ``http_responses`` is the network fetch.  Returns every response with its
+    outcome, so failed requests are reported rather than silently skipped.
+    """
+    responses = responses_for(plan)
+    land_responses(responses, bronze_root)
+    return responses
+
+
+def http_responses(run_date: dt.date, transport: Transport = http_transport) -> Callable[[DataFrame], DataFrame]:
+    """Responses fetched over HTTP (or any injected transport) on executors."""
+    return lambda plan: fetch_responses(plan, transport, run_date)
+
+
+def extract_to_bronze(
+    spark: SparkSession, root: str, bronze_root: str, as_of: dt.date = DEFAULT_AS_OF,
+    transport: Transport = http_transport,
+) -> DataFrame:
+    """Plan every active series for ``as_of``, fetch it and land it under
+    ``bronze_root``; returns the landed listing."""
+    t = SeriesInputs.load(spark, root)
+    extract(plan_requests(t.series_catalog, t.indicators, as_of), http_responses(as_of, transport), bronze_root)
+    return landed_listing(spark, bronze_root)
