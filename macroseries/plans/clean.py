@@ -131,3 +131,81 @@ def clean_all_series(spark: SparkSession, root: str) -> DataFrame:
     """The silver series of the whole catalogue."""
     t = SeriesInputs.load(spark, root)
     return clean_series(t.snapshot_files, t.series_catalog, t.indicators)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+# It restates the selection and cleaning rules independently of the Spark
+# plans above; the tests compare both engines on the same tables.
+
+CHOSEN_SQL_CTES = r"""
+versions AS (
+    SELECT version_id, path, modified_at, size_bytes, content,
+           CASE WHEN len(string_split(path, '/')) = 3 THEN string_split(path, '/')[2] END AS series_code
+    FROM snapshot_files
+),
+chosen AS (
+    SELECT v.series_code, v.path, v.version_id, v.modified_at, v.content,
+           coalesce(json_valid(v.content) AND json_type(v.content) = 'ARRAY', false) AS is_array
+    FROM versions v JOIN (SELECT DISTINCT series_code FROM series_catalog) c USING (series_code)
+    QUALIFY row_number() OVER (PARTITION BY v.series_code ORDER BY v.modified_at DESC, v.path DESC, v.version_id DESC) = 1
+),
+elements AS (
+    SELECT c.series_code, CAST(e.key AS INTEGER) AS pos, e.value AS elem
+    FROM chosen c, json_each(CASE WHEN c.is_array THEN c.content ELSE '[]' END) e
+),
+raw_records AS (
+    SELECT series_code, pos,
+           json_extract_string(elem, '$.data') AS data_raw,
+           json_extract_string(elem, '$.valor') AS valor_raw,
+           coalesce(json_type(elem, '$.valor') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false) AS valor_is_number,
+           CASE WHEN json_type(elem) = 'OBJECT'
+                THEN len(list_filter(json_keys(elem), lambda k: k NOT IN ('data', 'valor'))) ELSE 0 END AS extra_fields
+    FROM elements
+),
+validated AS (
+    SELECT series_code, pos,
+           CASE WHEN data_raw IS NULL OR data_raw = '' THEN 'missing'
+                WHEN regexp_full_match(data_raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                     AND try_strptime(data_raw, '%d/%m/%Y') IS NOT NULL THEN 'ok'
+                ELSE 'invalid' END AS date_status,
+           CASE WHEN valor_raw IS NULL OR (valor_raw = '' AND NOT valor_is_number) THEN 'missing'
+                WHEN valor_is_number
+                     OR regexp_full_match(valor_raw, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN 'ok'
+                ELSE 'invalid' END AS value_status,
+           data_raw, valor_raw
+    FROM raw_records
+),
+parsed AS (
+    SELECT series_code, pos, date_status, value_status,
+           CASE WHEN date_status = 'ok' THEN CAST(try_strptime(data_raw, '%d/%m/%Y') AS DATE) END AS obs_date,
+           CASE WHEN value_status = 'ok' THEN TRY_CAST(trim(valor_raw) AS DOUBLE) END AS value
+    FROM validated
+),
+clean AS (
+    SELECT p.series_code, k.indicator, i.value_column, p.obs_date, arg_min(p.value, p.pos) AS value
+    FROM parsed p
+    JOIN series_catalog k USING (series_code)
+    LEFT JOIN indicators i USING (indicator)
+    WHERE p.date_status = 'ok' AND p.value_status = 'ok'
+    GROUP BY ALL
+)"""
+
+LATEST_SNAPSHOT_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, path, version_id, modified_at,
+       CAST(strptime(regexp_extract(path, '_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.json$', 1), '%Y-%m-%d') AS DATE) AS run_date,
+       is_array,
+       CASE WHEN is_array THEN CAST(json_array_length(content) AS BIGINT) END AS records,
+       coalesce(is_array AND json_array_length(content) = 0, false) AS is_empty
+FROM chosen"""
+
+BRONZE_RECORDS_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, pos, data_raw, valor_raw, CAST(extra_fields AS INTEGER) AS extra_fields FROM raw_records"""
+
+RAW_HEAD_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, pos, data_raw, valor_raw, CAST(extra_fields AS INTEGER) AS extra_fields FROM raw_records WHERE pos < 5"""
+
+RECORD_VALIDATION_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, pos, date_status, value_status, obs_date, value FROM parsed"""
+
+CLEAN_ALL_SERIES_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, indicator, value_column, obs_date, value FROM clean"""

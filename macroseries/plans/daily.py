@@ -18,7 +18,7 @@ from macroseries.operators import windows as W
 from macroseries.operators.gaps import gap_summary, long_gaps
 from macroseries.operators.ranking import tail_n, top_n
 from macroseries.operators.resample import monthly_mean_count
-from macroseries.plans.clean import clean_series, series_of
+from macroseries.plans.clean import CHOSEN_SQL_CTES, clean_series, series_of
 from macroseries.sources.tables import SeriesInputs
 
 KEYS = ("series_code",)
@@ -198,3 +198,127 @@ def latest_fx_month_range(spark: SparkSession, root: str) -> DataFrame:
     return last.join(month, "series_code").select(
         "series_code", "last_date", "last_value", "month_start", "month_max", "month_min", "month_days"
     )
+
+
+# Reference SQL (DuckDB dialect); see ``CHOSEN_SQL_CTES``.
+
+def _r(expr: str, places: int) -> str:
+    """Half-away rounding through a decimal, as the Spark plans round."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(28,10)), {places}) AS DOUBLE)"
+
+
+def _re(expr: str, places: int) -> str:
+    """Half-even rounding through a decimal."""
+    return f"CAST(round_even(CAST({expr} AS DECIMAL(28,10)), {places}) AS DOUBLE)"
+
+
+DAILY_FACT_SQL_CTES = CHOSEN_SQL_CTES + f""",
+fx AS (SELECT series_code, obs_date, value FROM clean WHERE indicator = 'dolar'),
+fx_windows AS (
+    SELECT series_code, obs_date, value,
+           lag(value) OVER s AS prev,
+           avg(value) OVER (s ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+           avg(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
+           stddev_samp(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sd30,
+           min(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS lo30,
+           max(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS hi30
+    FROM fx WINDOW s AS (PARTITION BY series_code ORDER BY obs_date)
+),
+fx_pct AS (SELECT *, {_r("(value - prev) / nullif(prev, 0) * 100", 2)} AS p FROM fx_windows),
+daily_fact AS (
+    SELECT series_code, obs_date AS data_cotacao,
+           CAST(year(obs_date) AS BIGINT) AS ano, CAST(month(obs_date) AS BIGINT) AS mes,
+           value AS cotacao_dolar,
+           {_r("value - prev", 4)} AS variacao_nominal_diaria,
+           p AS variacao_percentual_diaria,
+           {_r("ma7", 4)} AS media_movel_7d,
+           {_r("ma30", 4)} AS media_movel_30d,
+           {_r("sd30", 4)} AS volatilidade_movel_30d,
+           lo30 AS min_recente_30d, hi30 AS max_recente_30d,
+           CASE WHEN p >= 2.0 THEN '{config.BAND_SHOCK_UP}'
+                WHEN p <= -2.0 THEN '{config.BAND_SHOCK_DOWN}'
+                WHEN abs(p) >= 1.0 THEN '{config.BAND_ELEVATED}'
+                ELSE '{config.BAND_NORMAL}' END AS classificacao_mercado,
+           CAST(CASE WHEN abs(p) >= 2.0 THEN 1 ELSE 0 END AS BIGINT) AS flag_estresse_cambial
+    FROM fx_pct
+)"""
+
+DAILY_FX_FACT_SQL = f"WITH {DAILY_FACT_SQL_CTES}\nSELECT * FROM daily_fact"
+
+FX_STRESS_DAYS_SQL = f"""WITH {DAILY_FACT_SQL_CTES}
+SELECT series_code, data_cotacao, cotacao_dolar, variacao_percentual_diaria
+FROM daily_fact WHERE variacao_percentual_diaria > 2.0"""
+
+FX_TREND_SQL = f"""WITH {DAILY_FACT_SQL_CTES}
+SELECT series_code, data_cotacao, cotacao_dolar, media_movel_7d, media_movel_30d,
+       {_r("media_movel_7d - media_movel_30d", 4)} AS spread
+FROM daily_fact"""
+
+FX_STRESS_BREADTH_SQL = f"""WITH {DAILY_FACT_SQL_CTES}
+SELECT data_cotacao, count(*) AS quoted,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_SHOCK_UP}') AS shocks_up,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_SHOCK_DOWN}') AS shocks_down,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_ELEVATED}') AS elevated,
+       count(*) FILTER (WHERE flag_estresse_cambial = 1) AS stressed,
+       count(*) FILTER (WHERE flag_estresse_cambial = 1) / count(*) AS stressed_share
+FROM daily_fact GROUP BY data_cotacao"""
+
+FX_BAND_COUNTS_SQL = f"""WITH {DAILY_FACT_SQL_CTES}
+SELECT series_code, ano, count(*) AS days,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_NORMAL}') AS normal_days,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_ELEVATED}') AS elevated_days,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_SHOCK_UP}') AS shock_up_days,
+       count(*) FILTER (WHERE classificacao_mercado = '{config.BAND_SHOCK_DOWN}') AS shock_down_days
+FROM daily_fact GROUP BY series_code, ano"""
+
+FX_MOVING_AVERAGES_FULL_SQL = f"""WITH {CHOSEN_SQL_CTES}
+SELECT series_code, obs_date, value,
+       CASE WHEN count(value) OVER (s ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+            THEN {_re("avg(value) OVER (s ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", 4)} END AS ma7,
+       CASE WHEN count(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) = 30
+            THEN {_re("avg(value) OVER (s ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", 4)} END AS ma30
+FROM clean WHERE indicator = 'dolar'
+WINDOW s AS (PARTITION BY series_code ORDER BY obs_date)"""
+
+FX_LONG_GAPS_SQL_CTES = CHOSEN_SQL_CTES + """,
+fx_gaps AS (
+    SELECT series_code, obs_date, value,
+           CAST(obs_date - lag(obs_date) OVER (PARTITION BY series_code ORDER BY obs_date) AS INTEGER) AS gap_days
+    FROM clean WHERE indicator = 'dolar'
+)"""
+
+FX_LONG_GAPS_SQL = f"WITH {FX_LONG_GAPS_SQL_CTES}\nSELECT * FROM fx_gaps WHERE gap_days > 3"
+
+FX_GAP_COUNT_SQL = f"""WITH {FX_LONG_GAPS_SQL_CTES}
+SELECT series_code, count(*) AS n_obs, count(*) FILTER (WHERE gap_days > 3) AS long_gaps
+FROM fx_gaps GROUP BY series_code"""
+
+FX_TOP_GAPS_SQL = f"""WITH {FX_LONG_GAPS_SQL_CTES}
+SELECT series_code, CAST(gap_rank AS INTEGER) AS gap_rank, obs_date, value, gap_days FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_code ORDER BY gap_days DESC, obs_date) AS gap_rank
+    FROM fx_gaps WHERE gap_days > 3
+) WHERE gap_rank <= 5"""
+
+FX_MONTHLY_SQL_CTES = CHOSEN_SQL_CTES + """,
+fx_monthly AS (
+    SELECT series_code, CAST(date_trunc('month', obs_date) AS DATE) AS data_referencia,
+           avg(value) AS dolar_medio, count(value) AS dias_negociados
+    FROM clean WHERE indicator = 'dolar' GROUP BY ALL
+)"""
+
+FX_MONTHLY_SUMMARY_SQL = f"WITH {FX_MONTHLY_SQL_CTES}\nSELECT * FROM fx_monthly"
+
+FX_MONTHLY_TAIL_SQL = f"""WITH {FX_MONTHLY_SQL_CTES}
+SELECT series_code, CAST(months_back AS INTEGER) AS months_back, data_referencia, dolar_medio, dias_negociados FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_code ORDER BY data_referencia DESC) - 1 AS months_back
+    FROM fx_monthly
+) WHERE months_back < 6"""
+
+LATEST_FX_MONTH_RANGE_SQL = f"""WITH {CHOSEN_SQL_CTES},
+fx AS (SELECT series_code, obs_date, value FROM clean WHERE indicator = 'dolar'),
+last AS (SELECT series_code, max(obs_date) AS last_date, arg_max(value, obs_date) AS last_value FROM fx GROUP BY series_code)
+SELECT l.series_code, l.last_date, l.last_value, CAST(date_trunc('month', l.last_date) AS DATE) AS month_start,
+       max(f.value) AS month_max, min(f.value) AS month_min, count(*) AS month_days
+FROM last l JOIN fx f ON f.series_code = l.series_code
+     AND date_trunc('month', f.obs_date) = date_trunc('month', l.last_date)
+GROUP BY ALL"""

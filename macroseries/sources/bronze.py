@@ -114,11 +114,22 @@ def document_elements(doc: Column) -> Column:
 
 
 def with_documents(df: DataFrame) -> DataFrame:
-    """Add ``doc_kind`` and ``elements`` (null unless an array) from ``content``."""
+    """Add ``doc_kind``, ``elements`` (null unless an array) and ``valor_texts``
+    from ``content``.
+
+    ``valor_texts`` holds each element's ``valor`` as the JSON text parser
+    prints it, which keeps a number's written form (``0.0`` stays ``0.0``)
+    where the semi-structured value would normalise it.
+    """
     doc = parsed_document(F.col("content"))
-    return df.withColumn("_doc", doc).withColumn(
-        "doc_kind", document_kind(F.col("content"), F.col("_doc"))
-    ).withColumn("elements", document_elements(F.col("_doc"))).drop("_doc")
+    texts = F.from_json(F.col("content"), "array<struct<valor:string>>")
+    return (
+        df.withColumn("_doc", doc)
+        .withColumn("doc_kind", document_kind(F.col("content"), F.col("_doc")))
+        .withColumn("elements", document_elements(F.col("_doc")))
+        .withColumn("valor_texts", F.when(F.col("doc_kind") == ARRAY, texts))
+        .drop("_doc")
+    )
 
 
 def _is_number(value: Column) -> Column:
@@ -133,16 +144,23 @@ def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     absent or JSON null.  ``valor_is_number`` tells a JSON number from text,
     and ``extra_fields`` counts the element's other fields.
     """
-    exploded = docs.select(*keys, F.posexplode("elements").alias("pos", "e"))
+    exploded = docs.select(*keys, "valor_texts", F.posexplode("elements").alias("pos", "e"))
     fields = F.try_variant_get(F.col("e"), "$", "map<string,variant>")
     valor = F.try_variant_get(F.col("e"), "$.valor", "variant")
     extra = F.size(F.array_except(F.map_keys(fields), F.array(F.lit("data"), F.lit("valor"))))
+    # A number's text: the parser's plain form keeps a written trailing zero
+    # (0.0) and the semi-structured value keeps a plain decimal where the
+    # parser would switch to an exponent (0.0005, not 5.0E-4).
+    parser_text = F.try_element_at(F.col("valor_texts"), F.col("pos") + 1).getField("valor")
+    value_text = F.try_variant_get(F.col("e"), "$.valor", "string")
+    plain = F.when(~parser_text.rlike("[eE]"), parser_text)
+    is_number = _is_number(valor)
     return exploded.select(
         *keys,
         F.col("pos").cast("int").alias("pos"),
         F.try_variant_get(F.col("e"), "$.data", "string").alias("data_raw"),
-        F.try_variant_get(F.col("e"), "$.valor", "string").alias("valor_raw"),
-        _is_number(valor).alias("valor_is_number"),
+        F.coalesce(F.when(is_number, plain), value_text).alias("valor_raw"),
+        is_number.alias("valor_is_number"),
         F.coalesce(extra, F.lit(0)).cast("int").alias("extra_fields"),
     )
 
