@@ -2,7 +2,7 @@
 
 import pytest
 
-from macroseries.plans import clean, daily
+from macroseries.plans import clean, daily, monthly, questions
 
 from tests.helpers import assert_same, duck
 
@@ -30,3 +30,22 @@ CASES = [
 @pytest.mark.parametrize("query,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_reference_sql(spark, sf01, query, sql, keys):
     assert_same(query(spark, sf01), duck(sf01), sql, keys)
+
+
+MONTHLY_CASES = [
+    (monthly.monthly_macro_fact, monthly.MONTHLY_MACRO_FACT_SQL, ["economy_code", "data_referencia"]),
+    (monthly.ipca_trailing_full, monthly.IPCA_TRAILING_FULL_SQL, ["series_code", "obs_date"]),
+    (monthly.ibcbr_growth_notebook, monthly.IBCBR_GROWTH_NOTEBOOK_SQL, ["series_code", "obs_date"]),
+    (questions.latest_policy_rate, questions.LATEST_POLICY_RATE_SQL, ["series_code"]),
+    (questions.latest_inflation, questions.LATEST_INFLATION_SQL, ["economy_code"]),
+    (questions.policy_rate_trajectory, questions.POLICY_RATE_TRAJECTORY_SQL, ["economy_code"]),
+    (questions.inflation_peaks, questions.INFLATION_PEAKS_SQL, ["economy_code", "peak_rank"]),
+    (questions.real_rate_ranking, questions.REAL_RATE_RANKING_SQL, ["economy_code"]),
+    (questions.fx_pass_through, questions.FX_PASS_THROUGH_SQL, ["economy_code"]),
+    (questions.rate_activity_correlation, questions.RATE_ACTIVITY_CORRELATION_SQL, ["economy_code", "lag_months"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,keys", MONTHLY_CASES, ids=[c[0].__name__ for c in MONTHLY_CASES])
+def test_monthly_query_matches_reference_sql(spark, sf01, query, sql, keys):
+    assert_same(query(spark, sf01), duck(sf01), sql, keys)
