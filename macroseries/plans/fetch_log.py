@@ -96,3 +96,54 @@ def fetch_window_audit(spark: SparkSession, root: str) -> DataFrame:
     """Logged requests whose window differs from the one the catalogue implies."""
     t = SeriesInputs.load(spark, root)
     return window_audit_frame(t.fetch_attempts, t.series_catalog, t.indicators)
+
+
+# Reference SQL (DuckDB dialect) over the request log.
+
+FETCH_RUN_OUTCOMES_SQL = """
+SELECT series_code, run_date, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome <> 'ok') AS failures,
+       count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+       bool_or(outcome = 'ok') AS succeeded,
+       NOT bool_or(outcome = 'ok') AND count(*) >= 3 AS exhausted,
+       min(started_at) AS first_started, max(started_at) AS last_started, max(elapsed_ms) AS max_elapsed_ms
+FROM fetch_attempts GROUP BY series_code, run_date"""
+
+FETCH_HEALTH_BY_SERIES_SQL = """
+WITH runs AS (
+    SELECT series_code, run_date, bool_or(outcome = 'ok') AS succeeded FROM fetch_attempts GROUP BY ALL
+),
+per_series AS (
+    SELECT series_code, count(*) AS runs, count(*) FILTER (WHERE NOT succeeded) AS failed_runs FROM runs GROUP BY series_code
+),
+attempts AS (
+    SELECT series_code, count(*) AS attempts,
+           count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+           count(*) FILTER (WHERE outcome = 'http_error') AS http_errors,
+           count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors,
+           quantile_cont(CAST(elapsed_ms AS DOUBLE), 0.95) FILTER (WHERE outcome = 'ok') AS p95_ok_elapsed_ms
+    FROM fetch_attempts GROUP BY series_code
+)
+SELECT series_code, runs, failed_runs, attempts, timeouts, http_errors, server_errors, p95_ok_elapsed_ms
+FROM per_series JOIN attempts USING (series_code)"""
+
+FETCH_WINDOW_AUDIT_SQL = """
+WITH years AS (
+    SELECT k.series_code, coalesce(k.lookback_years, i.lookback_years) AS years
+    FROM series_catalog k LEFT JOIN indicators i USING (indicator)
+),
+expected AS (
+    SELECT a.attempt_id, a.series_code, a.date_from, a.date_to, y.series_code IS NOT NULL AS known,
+           strftime(CAST(a.run_date - CAST(y.years * 365 AS INTEGER) AS DATE), '%d/%m/%Y') AS expected_from,
+           strftime(a.run_date, '%d/%m/%Y') AS expected_to
+    FROM fetch_attempts a LEFT JOIN years y USING (series_code)
+)
+SELECT attempt_id, series_code,
+       CASE WHEN NOT known THEN 'unknown_series'
+            WHEN date_to IS DISTINCT FROM expected_to THEN 'bad_date_to'
+            WHEN date_from IS DISTINCT FROM expected_from THEN 'bad_date_from' END AS reason,
+       date_from, date_to,
+       CASE WHEN known THEN expected_from END AS expected_from,
+       CASE WHEN known THEN expected_to END AS expected_to
+FROM expected
+WHERE NOT known OR date_to IS DISTINCT FROM expected_to OR date_from IS DISTINCT FROM expected_from"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macroseries.operators.gaps import gap_summary
 from macroseries.operators.stats import describe
-from macroseries.plans.clean import SERIES, chosen_snapshots, clean_series, validate_records
+from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, chosen_snapshots, clean_series, validate_records
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -101,3 +101,54 @@ def series_freshness(
         "series_code", "cadence", "last_obs_date", lag.cast("int").alias("lag_days"),
         (F.col("last_obs_date").isNull() | (lag > limit)).alias("stale"),
     )
+
+
+# Reference SQL (DuckDB dialect); see ``CHOSEN_SQL_CTES``.
+
+DESCRIBE_SERIES_SQL = "WITH " + CHOSEN_SQL_CTES + """
+SELECT series_code, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+       max(value) AS max
+FROM clean GROUP BY series_code"""
+
+DESCRIBE_TAILS_SQL = "WITH " + CHOSEN_SQL_CTES + """
+SELECT series_code, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.01) AS p01, quantile_cont(value, 0.05) AS p05, quantile_cont(value, 0.5) AS p50,
+       quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99, max(value) AS max
+FROM clean GROUP BY series_code"""
+
+CADENCE_RANGE_SQL = "WITH " + CHOSEN_SQL_CTES + """,
+gaps AS (
+    SELECT series_code, CAST(obs_date - lag(obs_date) OVER (PARTITION BY series_code ORDER BY obs_date) AS INTEGER) AS gap
+    FROM clean
+)
+SELECT series_code, count(*) AS n_obs, min(gap) AS min_gap_days, max(gap) AS max_gap_days
+FROM gaps GROUP BY series_code HAVING count(*) >= 2"""
+
+SERIES_FRESHNESS_SQL = "WITH " + CHOSEN_SQL_CTES + """,
+last AS (SELECT series_code, max(obs_date) AS last_obs_date FROM clean GROUP BY series_code)
+SELECT k.series_code, i.cadence, l.last_obs_date,
+       CAST(DATE '2026-12-30' - l.last_obs_date AS INTEGER) AS lag_days,
+       l.last_obs_date IS NULL
+         OR (DATE '2026-12-30' - l.last_obs_date) > CASE WHEN i.cadence = 'daily' THEN 7 ELSE 75 END AS stale
+FROM series_catalog k LEFT JOIN indicators i USING (indicator) LEFT JOIN last l USING (series_code)
+WHERE k.active"""
+
+SERIES_AUDIT_SQL = "WITH " + CHOSEN_SQL_CTES + """,
+arrays AS (
+    SELECT c.series_code, i.domain FROM chosen c
+    JOIN series_catalog k USING (series_code) LEFT JOIN indicators i USING (indicator)
+    WHERE c.is_array
+),
+counts AS (
+    SELECT a.series_code,
+           count(p.obs_date) - count(DISTINCT p.obs_date) AS unique_date,
+           count(p.pos) FILTER (WHERE p.obs_date IS NULL) AS date_not_null,
+           count(p.pos) FILTER (WHERE p.value IS NULL) AS value_not_null,
+           count(p.pos) FILTER (WHERE p.value IS NULL OR isnan(p.value)
+                                 OR (a.domain = '> 0' AND p.value <= 0)
+                                 OR (a.domain = '>= 0' AND p.value < 0)) AS domain
+    FROM arrays a LEFT JOIN parsed p USING (series_code) GROUP BY a.series_code
+)
+SELECT series_code, check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM counts UNPIVOT (violations FOR check_name IN (unique_date, date_not_null, value_not_null, domain))"""

@@ -167,3 +167,14 @@ def extract_to_bronze(
     t = SeriesInputs.load(spark, root)
     extract(plan_requests(t.series_catalog, t.indicators, as_of), http_responses(as_of, transport), bronze_root)
     return landed_listing(spark, bronze_root)
+
+
+# Reference SQL (DuckDB dialect) for the plan of a run on the default day.
+
+REQUEST_PLAN_SQL = """
+SELECT k.series_code, k.endpoint, coalesce(k.lookback_years, i.lookback_years) AS years,
+       strftime(CAST(DATE '2026-12-30' - CAST(coalesce(k.lookback_years, i.lookback_years) * 365 AS INTEGER) AS DATE), '%d/%m/%Y') AS date_from,
+       strftime(DATE '2026-12-30', '%d/%m/%Y') AS date_to,
+       'bronze/' || k.series_code || '/' || k.series_code || '_2026-12-30.json' AS snapshot_path
+FROM series_catalog k LEFT JOIN indicators i USING (indicator)
+WHERE k.active"""

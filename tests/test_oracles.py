@@ -2,7 +2,8 @@
 
 import pytest
 
-from macroseries.plans import clean, daily, monthly, questions
+from macroseries.plans import bronze_audit, clean, daily, fetch_log, monthly, profile, questions
+from macroseries.sources import fetch
 
 from tests.helpers import assert_same, duck
 
@@ -49,3 +50,27 @@ MONTHLY_CASES = [
 @pytest.mark.parametrize("query,sql,keys", MONTHLY_CASES, ids=[c[0].__name__ for c in MONTHLY_CASES])
 def test_monthly_query_matches_reference_sql(spark, sf01, query, sql, keys):
     assert_same(query(spark, sf01), duck(sf01), sql, keys)
+
+
+AUDIT_CASES = [
+    (profile.describe_series, profile.DESCRIBE_SERIES_SQL, ["series_code"]),
+    (profile.describe_tails, profile.DESCRIBE_TAILS_SQL, ["series_code"]),
+    (profile.cadence_range, profile.CADENCE_RANGE_SQL, ["series_code"]),
+    (profile.series_freshness, profile.SERIES_FRESHNESS_SQL, ["series_code"]),
+    (profile.series_audit, profile.SERIES_AUDIT_SQL, ["series_code", "check_name"]),
+    (bronze_audit.bronze_current_objects, bronze_audit.BRONZE_CURRENT_OBJECTS_SQL, ["path"]),
+    (bronze_audit.bronze_audit, bronze_audit.BRONZE_AUDIT_SQL, ["path"]),
+    (bronze_audit.snapshot_present_check, bronze_audit.SNAPSHOT_PRESENT_CHECK_SQL, ["series_code"]),
+    (bronze_audit.landing_history_by_series, bronze_audit.LANDING_HISTORY_SQL, ["series_code"]),
+    (bronze_audit.indicator_coverage, bronze_audit.INDICATOR_COVERAGE_SQL, ["economy_code", "indicator"]),
+    (bronze_audit.raw_profile, bronze_audit.RAW_PROFILE_SQL, ["series_code", "field"]),
+    (fetch_log.fetch_run_outcomes, fetch_log.FETCH_RUN_OUTCOMES_SQL, ["series_code", "run_date"]),
+    (fetch_log.fetch_health_by_series, fetch_log.FETCH_HEALTH_BY_SERIES_SQL, ["series_code"]),
+    (fetch_log.fetch_window_audit, fetch_log.FETCH_WINDOW_AUDIT_SQL, ["attempt_id"]),
+    (fetch.request_plan, fetch.REQUEST_PLAN_SQL, ["series_code"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,keys", AUDIT_CASES, ids=[c[0].__name__ for c in AUDIT_CASES])
+def test_audit_query_matches_reference_sql(spark, sf01, query, sql, keys):
+    assert_same(query(spark, sf01), duck(sf01), sql, keys)
