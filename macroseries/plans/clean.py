@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.functions.checks import fail_when
 from macroseries.functions.parsing import INVALID, OK, date_status, parse_day_first_date, parse_value, value_status
 from macroseries.functions.paths import file_name_date
 from macroseries.sources import bronze
@@ -55,35 +54,41 @@ def validate_records(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def clean_records(validated: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def clean_records(validated: DataFrame, keys: tuple[str, ...], strict: bool = False) -> DataFrame:
     """Drop records without a valid date and value, then keep per key and date
-    the first remaining record in array order."""
-    valid = validated.where((F.col("date_status") == OK) & (F.col("value_status") == OK))
+    the first remaining record in array order.
+
+    With ``strict`` a present but invalid date raises instead.  The check is
+    folded into the one keep-predicate, so the optimizer cannot evaluate the
+    "keep valid rows" test first and skip it.
+    """
+    keep = (F.col("date_status") == OK) & (F.col("value_status") == OK)
+    if strict:
+        message = F.concat(
+            F.lit("invalid observation date in chosen snapshot of "), F.col(keys[0]).cast("string"),
+            F.lit(" at position "), F.col("pos").cast("string"),
+        )
+        keep = F.when(F.col("date_status") == INVALID, F.raise_error(message)).otherwise(keep)
     first = F.min_by(F.col("value"), F.col("pos"))
-    return valid.groupBy(*keys, "obs_date").agg(first.alias("value"))
+    return validated.where(keep).groupBy(*keys, "obs_date").agg(first.alias("value"))
 
 
 def require_arrays(docs: DataFrame) -> DataFrame:
-    """Fail the job when a chosen body is not a JSON array."""
-    bad = F.col("doc_kind") != bronze.ARRAY
-    message = F.concat(F.lit("chosen snapshot is not a JSON array: "), F.col("path"))
-    return docs.where(fail_when(bad & F.col("series_code").isNotNull(), message))
-
+    """Fail the job when a chosen body is not a JSON array.
 
-def require_valid_dates(validated: DataFrame) -> DataFrame:
-    """Fail the job when a record's date is present but not a valid date."""
-    message = F.concat(
-        F.lit("invalid observation date in chosen snapshot of "), F.col("series_code"),
-        F.lit(" at position "), F.col("pos").cast("string"),
-    )
-    return validated.where(fail_when(F.col("date_status") == INVALID, message))
+    The check replaces the ``elements`` column that the explode consumes, so
+    it runs for every chosen body and cannot be pruned or reordered away.
+    """
+    message = F.concat(F.lit("chosen snapshot is not a JSON array: "), F.col("path"))
+    checked = F.when(F.col("doc_kind") != bronze.ARRAY, F.raise_error(message).cast("array<variant>")).otherwise(F.col("elements"))
+    return docs.withColumn("elements", checked)
 
 
 def clean_series(snapshot_files: DataFrame, series_catalog: DataFrame, indicators: DataFrame) -> DataFrame:
     """Silver rows: series_code, indicator, value_column, obs_date, value."""
     docs = require_arrays(chosen_snapshots(snapshot_files, series_catalog))
-    validated = require_valid_dates(validate_records(bronze.explode_records(docs, SERIES), SERIES))
-    clean = clean_records(validated, SERIES)
+    validated = validate_records(bronze.explode_records(docs, SERIES), SERIES)
+    clean = clean_records(validated, SERIES, strict=True)
     kinds = series_catalog.select("series_code", "indicator").join(
         indicators.select("indicator", "value_column"), "indicator", "left"
     )
