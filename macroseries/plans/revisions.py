@@ -28,7 +28,7 @@ def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> Dat
     versions = bronze.catalogued_versions(snapshot_files, series_catalog).select(*VERSION)
     docs = bronze.with_documents(bronze.attach_content(versions, snapshot_files))
     ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("elements")) == 0)
-    return docs.where(ok).select(*VERSION, "elements")
+    return docs.where(ok).select(*VERSION, "elements", "valor_texts")
 
 
 def clean_versions(docs: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def snapshot_revisions_frame(snapshot_files: DataFrame, series_catalog: DataFram
     pair = newest_two(usable)
     has_pair = pair.where(F.col("rank") == 2).select("series_code")
     chosen = usable.join(pair, ["series_code", "version_id"]).join(has_pair, "series_code", "left_semi")
-    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "elements")).join(
+    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "elements", "valor_texts")).join(
         pair, ["series_code", "version_id"]
     )
     new = cleaned.where(F.col("rank") == 1).select("series_code", "obs_date", F.col("value").alias("new_value"))
