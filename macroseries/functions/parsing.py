@@ -34,10 +34,12 @@ def date_status(text: Column) -> Column:
     )
 
 
-def parse_value(text: Column, is_number: Column) -> Column:
-    """The double named by a JSON number or decimal text, else null."""
-    literal = is_number | text.rlike(DECIMAL_LITERAL)
-    return F.when(literal, F.trim(text, F.lit(" \t\n\r\f")).try_cast("double"))
+def parse_value(text: Column, is_number: Column, number: Column | None = None) -> Column:
+    """The double named by a JSON number (``number`` when given) or decimal text, else null."""
+    as_text = F.when(text.rlike(DECIMAL_LITERAL), F.trim(text, F.lit(" \t\n\r\f")).try_cast("double"))
+    if number is None:
+        return F.when(is_number, text.try_cast("double")).otherwise(as_text)
+    return F.when(is_number, number).otherwise(as_text)
 
 
 def value_status(text: Column, is_number: Column) -> Column:

@@ -9,7 +9,7 @@ the first valid record per date in array order is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.parsing import INVALID, OK, date_status, parse_day_first_date, parse_value, value_status
@@ -20,10 +20,10 @@ from macroseries.sources.tables import SeriesInputs
 SERIES = ("series_code",)
 
 
-def chosen_snapshots(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
+def chosen_snapshots(snapshot_files: DataFrame, series_catalog: DataFrame, number_texts: bool = False) -> DataFrame:
     """Per catalogued series with a version: the chosen version and its parsed body."""
     latest = bronze.latest_versions(bronze.catalogued_versions(snapshot_files, series_catalog))
-    return bronze.with_documents(bronze.attach_content(latest, snapshot_files))
+    return bronze.with_documents(bronze.attach_content(latest, snapshot_files), number_texts)
 
 
 def latest_snapshot_frame(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
@@ -43,52 +43,66 @@ def latest_snapshot_frame(snapshot_files: DataFrame, series_catalog: DataFrame)
 
 
 def validate_records(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Status and parsed result of each raw record's date and value."""
+    """Status and parsed result of each exploded raw record's date and value."""
     return records.select(
         *keys,
         "pos",
         date_status(F.col("data_raw")).alias("date_status"),
         value_status(F.col("valor_raw"), F.col("valor_is_number")).alias("value_status"),
         parse_day_first_date(F.col("data_raw")).alias("obs_date"),
-        parse_value(F.col("valor_raw"), F.col("valor_is_number")).alias("value"),
+        parse_value(F.col("valor_raw"), F.col("valor_is_number"), F.col("valor_number")).alias("value"),
     )
 
 
-def clean_records(validated: DataFrame, keys: tuple[str, ...], strict: bool = False) -> DataFrame:
-    """Drop records without a valid date and value, then keep per key and date
-    the first remaining record in array order.
+def _validated(r: Column) -> Column:
+    return F.struct(
+        r.getField("pos").alias("pos"),
+        date_status(r.getField("data_raw")).alias("date_status"),
+        value_status(r.getField("valor_raw"), r.getField("valor_is_number")).alias("value_status"),
+        parse_day_first_date(r.getField("data_raw")).alias("obs_date"),
+        parse_value(r.getField("valor_raw"), r.getField("valor_is_number"), r.getField("valor_number")).alias("value"),
+    )
 
-    With ``strict`` a present but invalid date raises instead.  The check is
-    folded into the one keep-predicate, so the optimizer cannot evaluate the
-    "keep valid rows" test first and skip it.
-    """
-    keep = (F.col("date_status") == OK) & (F.col("value_status") == OK)
-    if strict:
-        message = F.concat(
-            F.lit("invalid observation date in chosen snapshot of "), F.col(keys[0]).cast("string"),
-            F.lit(" at position "), F.col("pos").cast("string"),
-        )
-        keep = F.when(F.col("date_status") == INVALID, F.raise_error(message)).otherwise(keep)
-    first = F.min_by(F.col("value"), F.col("pos"))
-    return validated.where(keep).groupBy(*keys, "obs_date").agg(first.alias("value"))
+
+_CLEAN_ARRAY = "array<struct<obs_date:date,pos:int,value:double>>"
 
 
-def require_arrays(docs: DataFrame) -> DataFrame:
-    """Fail the job when a chosen body is not a JSON array.
+def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False) -> DataFrame:
+    """Clean each document alone: (keys, obs_date, value).
 
-    The check replaces the ``elements`` column that the explode consumes, so
-    it runs for every chosen body and cannot be pruned or reordered away.
+    Records without a valid date and value are dropped, then per date the
+    first remaining record in array order is kept.  All of it runs on the
+    document's own array with higher-order functions, so a series' records
+    never leave the task holding its document: no shuffle is needed to
+    deduplicate.  With ``strict`` a chosen body that is not an array, or a
+    record with a present but invalid date, raises; the checks sit inside the
+    array expression the explode consumes, so they cannot be optimised away.
     """
-    message = F.concat(F.lit("chosen snapshot is not a JSON array: "), F.col("path"))
-    checked = F.when(F.col("doc_kind") != bronze.ARRAY, F.raise_error(message).cast("array<variant>")).otherwise(F.col("elements"))
-    return docs.withColumn("elements", checked)
+    validated = F.transform(bronze.record_array(docs), _validated)
+    extra = [c for c in ("path", "doc_kind") if c not in keys]
+    staged = docs.select(*keys, *extra, validated.alias("_v"))
+    valid = F.filter("_v", lambda x: (x.getField("date_status") == OK) & (x.getField("value_status") == OK))
+    ordered = F.array_sort(F.transform(valid, lambda x: F.struct(
+        x.getField("obs_date").alias("obs_date"), x.getField("pos").alias("pos"), x.getField("value").alias("value")
+    )))
+    staged = staged.withColumn("_s", ordered)
+    firsts = F.filter(
+        "_s", lambda x, i: (i == 0) | (F.element_at(F.col("_s"), i).getField("obs_date") != x.getField("obs_date"))
+    )
+    if strict:
+        not_array = F.concat(F.lit("chosen snapshot is not a JSON array: "), F.col("path"))
+        bad_date = F.concat(F.lit("invalid observation date in chosen snapshot: "), F.col("path"))
+        firsts = (
+            F.when(F.col("doc_kind") != bronze.ARRAY, F.raise_error(not_array).cast(_CLEAN_ARRAY))
+            .when(F.exists("_v", lambda x: x.getField("date_status") == INVALID), F.raise_error(bad_date).cast(_CLEAN_ARRAY))
+            .otherwise(firsts)
+        )
+    return staged.select(*keys, F.inline(firsts)).select(*keys, "obs_date", "value")
 
 
 def clean_series(snapshot_files: DataFrame, series_catalog: DataFrame, indicators: DataFrame) -> DataFrame:
     """Silver rows: series_code, indicator, value_column, obs_date, value."""
-    docs = require_arrays(chosen_snapshots(snapshot_files, series_catalog))
-    validated = validate_records(bronze.explode_records(docs, SERIES), SERIES)
-    clean = clean_records(validated, SERIES, strict=True)
+    clean = clean_documents(chosen_snapshots(snapshot_files, series_catalog), SERIES, strict=True)
     kinds = series_catalog.select("series_code", "indicator").join(
         indicators.select("indicator", "value_column"), "indicator", "left"
     )
@@ -114,7 +128,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def bronze_records(spark: SparkSession, root: str) -> DataFrame:
     """Each series' chosen snapshot exploded into raw records in document order."""
     t = SeriesInputs.load(spark, root)
-    docs = chosen_snapshots(t.snapshot_files, t.series_catalog)
+    docs = chosen_snapshots(t.snapshot_files, t.series_catalog, number_texts=True)
     return bronze.explode_records(docs, SERIES).select(
         "series_code", "pos", "data_raw", "valor_raw", "extra_fields"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.plans.bronze_audit import count_bad_dates
-from macroseries.plans.clean import SERIES, clean_records, validate_records
+from macroseries.plans.clean import SERIES, clean_documents
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -28,13 +28,12 @@ def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> Dat
     versions = bronze.catalogued_versions(snapshot_files, series_catalog).select(*VERSION)
     docs = bronze.with_documents(bronze.attach_content(versions, snapshot_files))
     ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("elements")) == 0)
-    return docs.where(ok).select(*VERSION, "elements", "valor_texts")
+    return docs.where(ok).select(*VERSION, "doc_kind", "elements")
 
 
 def clean_versions(docs: DataFrame) -> DataFrame:
     """Each version cleaned alone: (series_code, version_id, modified_at, path, obs_date, value)."""
-    records = bronze.explode_records(docs, VERSION)
-    return clean_records(validate_records(records, VERSION), VERSION)
+    return clean_documents(docs, VERSION)
 
 
 def newest_two(usable: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def snapshot_revisions_frame(snapshot_files: DataFrame, series_catalog: DataFram
     pair = newest_two(usable)
     has_pair = pair.where(F.col("rank") == 2).select("series_code")
     chosen = usable.join(pair, ["series_code", "version_id"]).join(has_pair, "series_code", "left_semi")
-    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "elements", "valor_texts")).join(
+    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "doc_kind", "elements")).join(
         pair, ["series_code", "version_id"]
     )
     new = cleaned.where(F.col("rank") == 1).select("series_code", "obs_date", F.col("value").alias("new_value"))
@@ -107,7 +106,7 @@ def silver_as_of_frame(snapshot_files: DataFrame, series_catalog: DataFrame, as_
     latest = bronze.latest_versions(bronze.catalogued_versions(written, series_catalog))
     docs = bronze.with_documents(bronze.attach_content(latest, written))
     ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("elements")) == 0)
-    cleaned = clean_records(validate_records(bronze.explode_records(docs.where(ok), SERIES), SERIES), SERIES)
+    cleaned = clean_documents(docs.where(ok), SERIES)
     return cleaned.select("series_code", "obs_date", "value")
 
 

@@ -70,7 +70,7 @@ def current_objects(snapshot_files: DataFrame) -> DataFrame:
 
 def catalogued_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
     """Version metadata of catalogued series only (exact folder match)."""
-    codes = series_catalog.select("series_code").distinct()
+    codes = series_catalog.select("series_code")
     return version_listing(snapshot_files).join(codes, "series_code", "left_semi")
 
 
@@ -113,58 +113,75 @@ def document_elements(doc: Column) -> Column:
     return F.try_variant_get(doc, "$", "array<variant>")
 
 
-def with_documents(df: DataFrame) -> DataFrame:
-    """Add ``doc_kind``, ``elements`` (null unless an array) and ``valor_texts``
-    from ``content``.
+def with_documents(df: DataFrame, number_texts: bool = False) -> DataFrame:
+    """Add ``doc_kind`` and ``elements`` (null unless an array) from ``content``.
 
-    ``valor_texts`` holds each element's ``valor`` as the JSON text parser
-    prints it, which keeps a number's written form (``0.0`` stays ``0.0``)
-    where the semi-structured value would normalise it.
+    With ``number_texts`` also ``valor_texts``: each element's ``valor`` as the
+    JSON text parser prints it, which keeps a number's written form (``0.0``
+    stays ``0.0``) where the semi-structured value would normalise it.  Only
+    raw-record views need it; cleaning reads numbers as doubles directly.
     """
     doc = parsed_document(F.col("content"))
-    texts = F.from_json(F.col("content"), "array<struct<valor:string>>")
-    return (
+    out = (
         df.withColumn("_doc", doc)
         .withColumn("doc_kind", document_kind(F.col("content"), F.col("_doc")))
         .withColumn("elements", document_elements(F.col("_doc")))
-        .withColumn("valor_texts", F.when(F.col("doc_kind") == ARRAY, texts))
         .drop("_doc")
     )
+    if number_texts:
+        texts = F.from_json(F.col("content"), "array<struct<valor:string>>")
+        out = out.withColumn("valor_texts", F.when(F.col("doc_kind") == ARRAY, texts))
+    return out
 
 
 def _is_number(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.lit(False))
 
 
-def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per array element, in document order.
+def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
+    """The raw record of array element ``e`` at 0-based index ``i``.
 
-    ``pos`` is the 0-based position.  ``data_raw`` and ``valor_raw`` are the
-    fields as text: strings unquoted, other JSON values as written, null when
-    absent or JSON null.  ``valor_is_number`` tells a JSON number from text,
-    and ``extra_fields`` counts the element's other fields.
+    ``data_raw`` and ``valor_raw`` are the fields as text: strings unquoted,
+    other JSON values as written, null when absent or JSON null.
+    ``valor_number`` is the value of a JSON number, ``extra_fields`` counts
+    the element's other fields.
     """
-    exploded = docs.select(*keys, "valor_texts", F.posexplode("elements").alias("pos", "e"))
-    fields = F.try_variant_get(F.col("e"), "$", "map<string,variant>")
-    valor = F.try_variant_get(F.col("e"), "$.valor", "variant")
+    fields = F.try_variant_get(e, "$", "map<string,variant>")
+    valor = F.try_variant_get(e, "$.valor", "variant")
     extra = F.size(F.array_except(F.map_keys(fields), F.array(F.lit("data"), F.lit("valor"))))
-    # A number's text: the parser's plain form keeps a written trailing zero
-    # (0.0) and the semi-structured value keeps a plain decimal where the
-    # parser would switch to an exponent (0.0005, not 5.0E-4).
-    parser_text = F.try_element_at(F.col("valor_texts"), F.col("pos") + 1).getField("valor")
-    value_text = F.try_variant_get(F.col("e"), "$.valor", "string")
-    plain = F.when(~parser_text.rlike("[eE]"), parser_text)
     is_number = _is_number(valor)
-    return exploded.select(
-        *keys,
-        F.col("pos").cast("int").alias("pos"),
-        F.try_variant_get(F.col("e"), "$.data", "string").alias("data_raw"),
-        F.coalesce(F.when(is_number, plain), value_text).alias("valor_raw"),
+    value_text = F.try_variant_get(e, "$.valor", "string")
+    if valor_texts is not None:
+        # The parser's plain form keeps a written trailing zero (0.0); the
+        # semi-structured value keeps a plain decimal where the parser would
+        # switch to an exponent (0.0005, not 5.0E-4).
+        parser_text = F.try_element_at(valor_texts, i + 1).getField("valor")
+        value_text = F.coalesce(F.when(is_number & ~parser_text.rlike("[eE]"), parser_text), value_text)
+    return F.struct(
+        i.cast("int").alias("pos"),
+        F.try_variant_get(e, "$.data", "string").alias("data_raw"),
+        value_text.alias("valor_raw"),
         is_number.alias("valor_is_number"),
+        F.when(is_number, F.try_variant_get(e, "$.valor", "double")).alias("valor_number"),
         F.coalesce(extra, F.lit(0)).cast("int").alias("extra_fields"),
     )
 
 
+def record_array(docs: DataFrame) -> Column:
+    """The records of each document as one array column, built in place."""
+    texts = F.col("valor_texts") if "valor_texts" in docs.columns else None
+    return F.transform(F.col("elements"), lambda e, i: record(e, i, texts))
+
+
+RECORD_FIELDS = ("pos", "data_raw", "valor_raw", "valor_is_number", "valor_number", "extra_fields")
+
+
+def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per array element, in document order (``pos`` is 0-based)."""
+    rows = docs.select(*keys, F.explode(record_array(docs)).alias("r"))
+    return rows.select(*keys, *[F.col(f"r.{name}").alias(name) for name in RECORD_FIELDS])
+
+
 def explode_fields(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per field of each array element: name, presence and JSON type class."""
     exploded = docs.select(*keys, F.posexplode("elements").alias("pos", "e"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macroseries.plans.clean import SERIES, clean_records, validate_records
+from macroseries.plans.clean import SERIES, clean_documents
 from macroseries.plans.bronze_audit import count_bad_dates
 from macroseries.plans.daily import daily_fact_frame
 from macroseries.session import fresh_root, path_exists
@@ -120,8 +120,7 @@ class DailyFactStream:
             ).drop("_prev")
         docs = bronze.with_documents(bronze.attach_content(changed, batch))
         usable = (F.col("doc_kind") == bronze.ARRAY) & (F.size("elements") > 0) & (count_bad_dates(F.col("elements")) == 0)
-        records = bronze.explode_records(docs.where(usable), SERIES)
-        clean = clean_records(validate_records(records, SERIES), SERIES)
+        clean = clean_documents(docs.where(usable), SERIES)
         (
             daily_fact_frame(clean)
             .repartition("series_code")
