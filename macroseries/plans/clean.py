@@ -20,16 +20,16 @@ from macroseries.sources.tables import SeriesInputs
 SERIES = ("series_code",)
 
 
-def chosen_snapshots(snapshot_files: DataFrame, series_catalog: DataFrame, number_texts: bool = False) -> DataFrame:
-    """Per catalogued series with a version: the chosen version and its parsed body."""
+def chosen_snapshots(snapshot_files: DataFrame, series_catalog: DataFrame, raw: bool = False) -> DataFrame:
+    """Per catalogued series with a version: the chosen version, its body and its kind."""
     latest = bronze.latest_versions(bronze.catalogued_versions(snapshot_files, series_catalog))
-    return bronze.with_documents(bronze.attach_content(latest, snapshot_files), number_texts)
+    return bronze.with_documents(bronze.attach_content(latest, snapshot_files), raw)
 
 
 def latest_snapshot_frame(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
     """The chosen version of each series with the shape of its body."""
     docs = chosen_snapshots(snapshot_files, series_catalog)
-    records = F.size("elements").cast("bigint")
+    records = bronze.record_count(F.col("content"))
     return docs.select(
         "series_code",
         "path",
@@ -42,25 +42,31 @@ def latest_snapshot_frame(snapshot_files: DataFrame, series_catalog: DataFrame)
     )
 
 
-def validate_records(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Status and parsed result of each exploded raw record's date and value."""
-    return records.select(
+def validate_records(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Status and parsed result of each exploded record cell's date and value.
+
+    Cells hold the JSON parser's text, so a JSON number reads as a decimal
+    literal and needs no separate type test.
+    """
+    text = F.lit(False)
+    return cells.select(
         *keys,
         "pos",
         date_status(F.col("data_raw")).alias("date_status"),
-        value_status(F.col("valor_raw"), F.col("valor_is_number")).alias("value_status"),
+        value_status(F.col("valor_raw"), text).alias("value_status"),
         parse_day_first_date(F.col("data_raw")).alias("obs_date"),
-        parse_value(F.col("valor_raw"), F.col("valor_is_number"), F.col("valor_number")).alias("value"),
+        parse_value(F.col("valor_raw"), text).alias("value"),
     )
 
 
-def _validated(r: Column) -> Column:
+def _validated(c: Column) -> Column:
+    text = F.lit(False)
     return F.struct(
-        r.getField("pos").alias("pos"),
-        date_status(r.getField("data_raw")).alias("date_status"),
-        value_status(r.getField("valor_raw"), r.getField("valor_is_number")).alias("value_status"),
-        parse_day_first_date(r.getField("data_raw")).alias("obs_date"),
-        parse_value(r.getField("valor_raw"), r.getField("valor_is_number"), r.getField("valor_number")).alias("value"),
+        c.getField("pos").alias("pos"),
+        date_status(c.getField("data_raw")).alias("date_status"),
+        value_status(c.getField("valor_raw"), text).alias("value_status"),
+        parse_day_first_date(c.getField("data_raw")).alias("obs_date"),
+        parse_value(c.getField("valor_raw"), text).alias("value"),
     )
 
 
@@ -78,7 +84,7 @@ def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False
     record with a present but invalid date, raises; the checks sit inside the
     array expression the explode consumes, so they cannot be optimised away.
     """
-    validated = F.transform(bronze.record_array(docs), _validated)
+    validated = F.transform(bronze.cell_array(F.col("content")), _validated)
     extra = [c for c in ("path", "doc_kind") if c not in keys]
     staged = docs.select(*keys, *extra, validated.alias("_v"))
     valid = F.filter("_v", lambda x: (x.getField("date_status") == OK) & (x.getField("value_status") == OK))
@@ -128,7 +134,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def bronze_records(spark: SparkSession, root: str) -> DataFrame:
     """Each series' chosen snapshot exploded into raw records in document order."""
     t = SeriesInputs.load(spark, root)
-    docs = chosen_snapshots(t.snapshot_files, t.series_catalog, number_texts=True)
+    docs = chosen_snapshots(t.snapshot_files, t.series_catalog, raw=True)
     return bronze.explode_records(docs, SERIES).select(
         "series_code", "pos", "data_raw", "valor_raw", "extra_fields"
     )
@@ -143,7 +149,7 @@ def record_validation(spark: SparkSession, root: str) -> DataFrame:
     """Every raw record of the chosen snapshots classified by date and value."""
     t = SeriesInputs.load(spark, root)
     docs = chosen_snapshots(t.snapshot_files, t.series_catalog)
-    return validate_records(bronze.explode_records(docs, SERIES), SERIES)
+    return validate_records(bronze.explode_cells(docs, SERIES), SERIES)
 
 
 def clean_all_series(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ def series_audit_frame(t: SeriesInputs) -> DataFrame:
     base = docs.select("series_code").join(
         t.series_catalog.select("series_code", "indicator"), "series_code"
     ).join(t.indicators.select("indicator", "domain"), "indicator", "left")
-    records = validate_records(bronze.explode_records(docs, SERIES), SERIES).join(
+    records = validate_records(bronze.explode_cells(docs, SERIES), SERIES).join(
         base.select("series_code", "domain"), "series_code"
     )
     counts = records.groupBy("series_code").agg(

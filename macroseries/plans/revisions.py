@@ -27,8 +27,8 @@ def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> Dat
     """Catalogued versions whose body is an array with no invalid date."""
     versions = bronze.catalogued_versions(snapshot_files, series_catalog).select(*VERSION)
     docs = bronze.with_documents(bronze.attach_content(versions, snapshot_files))
-    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("elements")) == 0)
-    return docs.where(ok).select(*VERSION, "doc_kind", "elements")
+    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("content")) == 0)
+    return docs.where(ok).select(*VERSION, "doc_kind", "content")
 
 
 def clean_versions(docs: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def snapshot_revisions_frame(snapshot_files: DataFrame, series_catalog: DataFram
     pair = newest_two(usable)
     has_pair = pair.where(F.col("rank") == 2).select("series_code")
     chosen = usable.join(pair, ["series_code", "version_id"]).join(has_pair, "series_code", "left_semi")
-    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "doc_kind", "elements")).join(
+    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "doc_kind", "content")).join(
         pair, ["series_code", "version_id"]
     )
     new = cleaned.where(F.col("rank") == 1).select("series_code", "obs_date", F.col("value").alias("new_value"))
@@ -105,7 +105,7 @@ def silver_as_of_frame(snapshot_files: DataFrame, series_catalog: DataFrame, as_
     written = snapshot_files.where(F.col("modified_at") <= F.lit(as_of))
     latest = bronze.latest_versions(bronze.catalogued_versions(written, series_catalog))
     docs = bronze.with_documents(bronze.attach_content(latest, written))
-    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("elements")) == 0)
+    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("content")) == 0)
     cleaned = clean_documents(docs.where(ok), SERIES)
     return cleaned.select("series_code", "obs_date", "value")
 

@@ -97,43 +97,81 @@ def parsed_document(content: Column) -> Column:
     return F.try_parse_json(content)
 
 
-def document_kind(content: Column, doc: Column) -> Column:
-    """``empty_text``, ``not_json``, ``not_array`` or ``array``."""
+def document_kind(content: Column) -> Column:
+    """``empty_text``, ``not_json``, ``not_array`` or ``array``.
+
+    Arrays are recognised by a streaming length count; the full parse that
+    tells broken text from a non-array value only runs for non-arrays.
+    """
     blank = content.isNull() | (F.trim(content, F.lit(" \t\n\r\f")) == "")
     return (
         F.when(blank, F.lit(EMPTY_TEXT))
-        .when(doc.isNull(), F.lit(NOT_JSON))
-        .when(F.schema_of_variant(doc).startswith("ARRAY"), F.lit(ARRAY))
+        .when(F.json_array_length(content).isNotNull(), F.lit(ARRAY))
+        .when(parsed_document(content).isNull(), F.lit(NOT_JSON))
         .otherwise(F.lit(NOT_ARRAY))
     )
 
 
-def document_elements(doc: Column) -> Column:
-    """The elements of a JSON array document, null for any other document."""
-    return F.try_variant_get(doc, "$", "array<variant>")
+def record_count(content: Column) -> Column:
+    """Number of elements of an array body, null for any other body."""
+    return F.json_array_length(content).cast("bigint")
+
+
+def document_elements(content: Column) -> Column:
+    """The elements of a JSON array body as semi-structured values, else null."""
+    return F.try_variant_get(parsed_document(content), "$", "array<variant>")
 
 
-def with_documents(df: DataFrame, number_texts: bool = False) -> DataFrame:
-    """Add ``doc_kind`` and ``elements`` (null unless an array) from ``content``.
+def with_documents(df: DataFrame, raw: bool = False) -> DataFrame:
+    """Add ``doc_kind`` from ``content``.
 
-    With ``number_texts`` also ``valor_texts``: each element's ``valor`` as the
-    JSON text parser prints it, which keeps a number's written form (``0.0``
-    stays ``0.0``) where the semi-structured value would normalise it.  Only
-    raw-record views need it; cleaning reads numbers as doubles directly.
+    With ``raw`` also ``elements`` (the array's elements as semi-structured
+    values, for field names and JSON types) and ``valor_texts`` (each
+    element's ``valor`` as the JSON text parser prints it, which keeps a
+    number's written form, ``0.0`` stays ``0.0``).  Cleaning needs neither.
     """
-    doc = parsed_document(F.col("content"))
-    out = (
-        df.withColumn("_doc", doc)
-        .withColumn("doc_kind", document_kind(F.col("content"), F.col("_doc")))
-        .withColumn("elements", document_elements(F.col("_doc")))
-        .drop("_doc")
-    )
-    if number_texts:
+    out = df.withColumn("doc_kind", document_kind(F.col("content")))
+    if raw:
+        is_array = F.col("doc_kind") == ARRAY
         texts = F.from_json(F.col("content"), "array<struct<valor:string>>")
-        out = out.withColumn("valor_texts", F.when(F.col("doc_kind") == ARRAY, texts))
+        out = out.withColumn("elements", F.when(is_array, document_elements(F.col("content"))))
+        out = out.withColumn("valor_texts", F.when(is_array, texts))
     return out
 
 
+# Record cells as the JSON text parser reads them: strings unquoted, other
+# values as JSON text.  A JSON number's text always reads as a decimal
+# literal, so cells carry everything validation and cleaning need.
+CELLS = "array<struct<data:string,valor:string>>"
+
+
+def cell_array(content: Column) -> Column:
+    """(pos, data_raw, valor_raw) of every element of an array body, else null.
+
+    The streaming parse into a typed array is the fast path; a body whose
+    elements are not all objects falls back to the semi-structured parse.
+    """
+    fast = F.transform(
+        F.from_json(content, CELLS),
+        lambda c, i: F.struct(i.alias("pos"), c.getField("data").alias("data_raw"), c.getField("valor").alias("valor_raw")),
+    )
+    slow = F.transform(
+        document_elements(content),
+        lambda e, i: F.struct(
+            i.alias("pos"),
+            F.try_variant_get(e, "$.data", "string").alias("data_raw"),
+            F.try_variant_get(e, "$.valor", "string").alias("valor_raw"),
+        ),
+    )
+    return F.when(F.json_array_length(content).isNotNull(), F.coalesce(fast, slow))
+
+
+def explode_cells(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per array element: (keys, pos, data_raw, valor_raw)."""
+    rows = docs.select(*keys, F.explode(cell_array(F.col("content"))).alias("c"))
+    return rows.select(*keys, F.col("c.pos").cast("int").alias("pos"), "c.data_raw", "c.valor_raw")
+
+
 def _is_number(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.lit(False))
 
@@ -143,8 +181,7 @@ def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
 
     ``data_raw`` and ``valor_raw`` are the fields as text: strings unquoted,
     other JSON values as written, null when absent or JSON null.
-    ``valor_number`` is the value of a JSON number, ``extra_fields`` counts
-    the element's other fields.
+    ``extra_fields`` counts the element's other fields.
     """
     fields = F.try_variant_get(e, "$", "map<string,variant>")
     valor = F.try_variant_get(e, "$.valor", "variant")
@@ -162,7 +199,6 @@ def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
         F.try_variant_get(e, "$.data", "string").alias("data_raw"),
         value_text.alias("valor_raw"),
         is_number.alias("valor_is_number"),
-        F.when(is_number, F.try_variant_get(e, "$.valor", "double")).alias("valor_number"),
         F.coalesce(extra, F.lit(0)).cast("int").alias("extra_fields"),
     )
 
@@ -173,7 +209,7 @@ def record_array(docs: DataFrame) -> Column:
     return F.transform(F.col("elements"), lambda e, i: record(e, i, texts))
 
 
-RECORD_FIELDS = ("pos", "data_raw", "valor_raw", "valor_is_number", "valor_number", "extra_fields")
+RECORD_FIELDS = ("pos", "data_raw", "valor_raw", "valor_is_number", "extra_fields")
 
 
 def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:

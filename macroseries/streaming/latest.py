@@ -119,7 +119,11 @@ class DailyFactStream:
                 F.col("_prev").isNull() | (F.col("_prev") != F.col("version_id"))
             ).drop("_prev")
         docs = bronze.with_documents(bronze.attach_content(changed, batch))
-        usable = (F.col("doc_kind") == bronze.ARRAY) & (F.size("elements") > 0) & (count_bad_dates(F.col("elements")) == 0)
+        usable = (
+            (F.col("doc_kind") == bronze.ARRAY)
+            & (bronze.record_count(F.col("content")) > 0)
+            & (count_bad_dates(F.col("content")) == 0)
+        )
         clean = clean_documents(docs.where(usable), SERIES)
         (
             daily_fact_frame(clean)
