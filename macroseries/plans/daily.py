@@ -9,7 +9,7 @@ single partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries import config
@@ -182,22 +182,20 @@ def fx_monthly_tail(spark: SparkSession, root: str, n: int = 6) -> DataFrame:
 def latest_fx_month_range(spark: SparkSession, root: str) -> DataFrame:
     """Latest quote of each FX series with its month's high, low and day count.
 
-    Two aggregations over the series keys: the first finds the last date, the
-    second (after a join on the key) restricts to that month.
+    One window over each series finds its last date; one aggregation over
+    the same partitioning restricts to that month.
     """
     fx = fx_series(SeriesInputs.load(spark, root))
-    last = fx.groupBy("series_code").agg(
-        F.max("obs_date").alias("last_date"), F.max_by("value", "obs_date").alias("last_value")
-    ).withColumn("month_start", F.trunc("last_date", "month"))
-    month = fx.join(last.select("series_code", "month_start"), "series_code").where(
-        F.trunc("obs_date", "month") == F.col("month_start")
-    ).groupBy("series_code").agg(
-        F.max("value").alias("month_max"), F.min("value").alias("month_min"),
-        F.count(F.lit(1)).alias("month_days"),
-    )
-    return last.join(month, "series_code").select(
-        "series_code", "last_date", "last_value", "month_start", "month_max", "month_min", "month_days"
+    last = F.max("obs_date").over(Window.partitionBy("series_code"))
+    marked = fx.withColumn("last_date", last).withColumn("month_start", F.trunc("last_date", "month"))
+    in_month = F.trunc("obs_date", "month") == F.col("month_start")
+    out = marked.groupBy("series_code", "last_date", "month_start").agg(
+        F.max_by("value", "obs_date").alias("last_value"),
+        F.max(F.when(in_month, F.col("value"))).alias("month_max"),
+        F.min(F.when(in_month, F.col("value"))).alias("month_min"),
+        F.count_if(in_month).alias("month_days"),
     )
+    return out.select("series_code", "last_date", "last_value", "month_start", "month_max", "month_min", "month_days")
 
 
 # Reference SQL (DuckDB dialect); see ``CHOSEN_SQL_CTES``.
