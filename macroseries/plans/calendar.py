@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.plans.clean import clean_series
+from macroseries.session import cut_lineage
 from macroseries.sources.tables import SeriesInputs
 
 
@@ -55,7 +56,9 @@ def fill_calendar(clean: DataFrame, indicators: DataFrame) -> DataFrame:
 def calendar_fill(spark: SparkSession, root: str) -> DataFrame:
     """Every series on its complete calendar with last values carried forward."""
     t = SeriesInputs.load(spark, root)
-    return fill_calendar(clean_series(t.snapshot_files, t.series_catalog, t.indicators), t.indicators)
+    # Slots and observations both read the clean rows: cut their lineage once.
+    clean = cut_lineage(spark, clean_series(t.snapshot_files, t.series_catalog, t.indicators))
+    return fill_calendar(clean, t.indicators)
 
 
 def align_economy_daily(filled: DataFrame, series_catalog: DataFrame, economies: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False
     record with a present but invalid date, raises; the checks sit inside the
     array expression the explode consumes, so they cannot be optimised away.
     """
-    validated = F.transform(bronze.cell_array(F.col("content")), _validated)
+    cells = F.col("cells") if "cells" in docs.columns else bronze.cell_array(F.col("content"))
+    validated = F.transform(cells, _validated)
     extra = [c for c in ("path", "doc_kind") if c not in keys]
     staged = docs.select(*keys, *extra, validated.alias("_v"))
     valid = F.filter("_v", lambda x: (x.getField("date_status") == OK) & (x.getField("value_status") == OK))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from macroseries.operators.gaps import gap_summary
 from macroseries.operators.stats import describe
-from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, chosen_snapshots, clean_series, validate_records
+from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, _validated, chosen_snapshots, clean_series
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -37,24 +37,29 @@ def domain_violation(value: F.Column, domain: F.Column) -> F.Column:
 
 
 def series_audit_frame(t: SeriesInputs) -> DataFrame:
+    """The four audits of each chosen array snapshot, counted on its own row.
+
+    Validation runs on the snapshot's record cells with higher-order
+    functions, so no record rows are exploded or shuffled.
+    """
     docs = chosen_snapshots(t.snapshot_files, t.series_catalog).where(F.col("doc_kind") == bronze.ARRAY)
-    base = docs.select("series_code").join(
-        t.series_catalog.select("series_code", "indicator"), "series_code"
-    ).join(t.indicators.select("indicator", "domain"), "indicator", "left")
-    records = validate_records(bronze.explode_cells(docs, SERIES), SERIES).join(
-        base.select("series_code", "domain"), "series_code"
+    docs = docs.join(t.series_catalog.select("series_code", "indicator"), "series_code").join(
+        t.indicators.select("indicator", "domain"), "indicator", "left"
     )
-    counts = records.groupBy("series_code").agg(
-        (F.count("obs_date") - F.count_distinct("obs_date")).alias("unique_date"),
-        F.count_if(F.col("obs_date").isNull()).alias("date_not_null"),
-        F.count_if(F.col("value").isNull()).alias("value_not_null"),
-        F.count_if(domain_violation(F.col("value"), F.col("domain"))).alias("domain"),
+    validated = F.transform(bronze.cell_array(F.col("content")), _validated)
+    staged = docs.select("series_code", "domain", validated.alias("_v"))
+    dates = F.transform(F.filter("_v", lambda r: r.getField("obs_date").isNotNull()), lambda r: r.getField("obs_date"))
+    counts = staged.select(
+        "series_code",
+        (F.size(dates) - F.size(F.array_distinct(dates))).alias("unique_date"),
+        F.size(F.filter("_v", lambda r: r.getField("obs_date").isNull())).alias("date_not_null"),
+        F.size(F.filter("_v", lambda r: r.getField("value").isNull())).alias("value_not_null"),
+        F.size(F.filter("_v", lambda r: domain_violation(r.getField("value"), F.col("domain")))).alias("domain"),
     )
     checks = ["unique_date", "date_not_null", "value_not_null", "domain"]
-    wide = base.select("series_code").join(counts, "series_code", "left").select(
-        "series_code", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in checks]
+    long = counts.select("series_code", *[F.col(c).cast("bigint").alias(c) for c in checks]).unpivot(
+        "series_code", checks, "check_name", "violations"
     )
-    long = wide.unpivot("series_code", checks, "check_name", "violations")
     return long.withColumn("passed", F.col("violations") == 0)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.plans.bronze_audit import count_bad_dates
+from macroseries.plans.bronze_audit import bad_date
 from macroseries.plans.clean import SERIES, clean_documents
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
@@ -23,52 +23,60 @@ VERSION = ("series_code", "version_id", "modified_at", "path")
 DEFAULT_AS_OF = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 
+def with_cells(docs: DataFrame) -> DataFrame:
+    """Parse each body's record cells once, for both the usability test and cleaning."""
+    return docs.withColumn("cells", bronze.cell_array(F.col("content")))
+
+
+def is_usable() -> F.Column:
+    bad = F.size(F.filter(F.col("cells"), lambda c: bad_date(c.getField("data_raw"))))
+    return (F.col("doc_kind") == bronze.ARRAY) & (bad == 0)
+
+
 def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    """Catalogued versions whose body is an array with no invalid date."""
+    """Catalogued versions whose body is an array with no invalid date, with their cells."""
     versions = bronze.catalogued_versions(snapshot_files, series_catalog).select(*VERSION)
-    docs = bronze.with_documents(bronze.attach_content(versions, snapshot_files))
-    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("content")) == 0)
-    return docs.where(ok).select(*VERSION, "doc_kind", "content")
+    docs = with_cells(bronze.with_documents(bronze.attach_content(versions, snapshot_files)))
+    return docs.where(is_usable()).select(*VERSION, "doc_kind", "content", "cells")
 
 
-def clean_versions(docs: DataFrame) -> DataFrame:
-    """Each version cleaned alone: (series_code, version_id, modified_at, path, obs_date, value)."""
-    return clean_documents(docs, VERSION)
+def clean_versions(docs: DataFrame, keys=VERSION) -> DataFrame:
+    """Each version cleaned alone: (keys, obs_date, value)."""
+    return clean_documents(docs, keys)
 
 
-def newest_two(usable: DataFrame) -> DataFrame:
-    """Per series the newest and second-newest usable versions (``rank`` 1 and 2).
+def newest_two(usable_meta: DataFrame) -> DataFrame:
+    """Per series its two newest usable versions, ``rank`` 1 (newest) and 2.
 
-    Two aggregations with map-side partial aggregation rather than a window
-    over all of a series' versions, so a series with a large share of all
-    versions is reduced before the shuffle.
+    A ranked window with a row limit, which Spark applies per partition
+    before the shuffle, so a series with a large share of all versions ships
+    at most two rows per task.  Only metadata is ranked; bodies are attached
+    afterwards for the chosen pair.
     """
-    meta = usable.select(*VERSION)
-    order = F.struct("modified_at", "path", "version_id")
-    pick = F.max_by(F.struct("version_id", "modified_at", "path"), order)
-    first = meta.groupBy("series_code").agg(pick.alias("c")).select("series_code", F.col("c.version_id").alias("version_id"))
-    rest = meta.join(first, ["series_code", "version_id"], "left_anti")
-    second = rest.groupBy("series_code").agg(pick.alias("c")).select("series_code", F.col("c.version_id").alias("version_id"))
-    return first.withColumn("rank", F.lit(1)).unionByName(second.withColumn("rank", F.lit(2)))
+    order = Window.partitionBy("series_code").orderBy(
+        F.col("modified_at").desc(), F.col("path").desc(), F.col("version_id").desc()
+    )
+    return usable_meta.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 2)
 
 
 def snapshot_revisions_frame(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    usable = usable_versions(snapshot_files, series_catalog)
-    pair = newest_two(usable)
-    has_pair = pair.where(F.col("rank") == 2).select("series_code")
-    chosen = usable.join(pair, ["series_code", "version_id"]).join(has_pair, "series_code", "left_semi")
-    cleaned = clean_versions(chosen.drop("rank").select(*VERSION, "doc_kind", "content")).join(
-        pair, ["series_code", "version_id"]
+    meta = usable_versions(snapshot_files, series_catalog).select(*VERSION)
+    pair = newest_two(meta)
+    pair = pair.withColumn("_n", F.max("rank").over(Window.partitionBy("series_code"))).where(F.col("_n") == 2)
+    docs = bronze.with_documents(bronze.attach_content(pair.select("series_code", "version_id", "path", "rank"), snapshot_files))
+    cleaned = clean_documents(docs, ("series_code", "rank"))
+    compared = cleaned.groupBy("series_code", "obs_date").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("value"))).alias("new_value"),
+        F.max(F.when(F.col("rank") == 2, F.col("value"))).alias("old_value"),
+        F.count_if(F.col("rank") == 1).alias("_in_new"),
+        F.count_if(F.col("rank") == 2).alias("_in_old"),
     )
-    new = cleaned.where(F.col("rank") == 1).select("series_code", "obs_date", F.col("value").alias("new_value"))
-    old = cleaned.where(F.col("rank") == 2).select("series_code", "obs_date", F.col("value").alias("old_value"))
-    both = new.join(old, ["series_code", "obs_date"], "full")
     change = (
-        F.when(F.col("old_value").isNull(), F.lit("added"))
-        .when(F.col("new_value").isNull(), F.lit("removed"))
+        F.when(F.col("_in_old") == 0, F.lit("added"))
+        .when(F.col("_in_new") == 0, F.lit("removed"))
         .when(F.col("old_value") != F.col("new_value"), F.lit("revised"))
     )
-    return both.select("series_code", "obs_date", change.alias("change"), "old_value", "new_value").where(
+    return compared.select("series_code", "obs_date", change.alias("change"), "old_value", "new_value").where(
         F.col("change").isNotNull()
     )
 
@@ -104,9 +112,8 @@ def silver_as_of_frame(snapshot_files: DataFrame, series_catalog: DataFrame, as_
     exist, and a series whose chosen version is malformed yields no rows."""
     written = snapshot_files.where(F.col("modified_at") <= F.lit(as_of))
     latest = bronze.latest_versions(bronze.catalogued_versions(written, series_catalog))
-    docs = bronze.with_documents(bronze.attach_content(latest, written))
-    ok = (F.col("doc_kind") == bronze.ARRAY) & (count_bad_dates(F.col("content")) == 0)
-    cleaned = clean_documents(docs.where(ok), SERIES)
+    docs = with_cells(bronze.with_documents(bronze.attach_content(latest, written)))
+    cleaned = clean_documents(docs.where(is_usable()), SERIES)
     return cleaned.select("series_code", "obs_date", "value")
 
 

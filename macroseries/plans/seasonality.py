@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from macroseries.functions.ratios import pct_change
 from macroseries.operators import windows as W
 from macroseries.plans.clean import SERIES, clean_series
+from macroseries.session import cut_lineage
 from macroseries.sources.tables import SeriesInputs
 
 RATE_INDICATORS = ("ipca",)
@@ -89,5 +90,6 @@ def seasonality_detection(spark: SparkSession, root: str, min_strength: float =
     """Per series, season and period kind: the seasonal profile and whether
     the season explains enough of the signal to call the series seasonal."""
     t = SeriesInputs.load(spark, root)
-    clean = clean_series(t.snapshot_files, t.series_catalog, t.indicators)
+    # Both profiles read the clean rows: cut their lineage once.
+    clean = cut_lineage(spark, clean_series(t.snapshot_files, t.series_catalog, t.indicators))
     return seasonality_frame(clean, t.indicators, min_strength, min_cycles)
