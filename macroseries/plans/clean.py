@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.functions.parsing import INVALID, MISSING, OK, date_status, parse_day_first_date, parse_value, value_status
+from macroseries.functions.parsing import INVALID, OK, date_status, parse_day_first_date, parse_value, value_status
 from macroseries.functions.paths import file_name_date
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
@@ -60,33 +60,15 @@ def validate_records(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _validated(c: Column) -> Column:
-    """Validated record struct from a cell, parsing each field once.
-
-    Statuses follow from the parsed results: a present date that does not
-    parse is invalid, and a value parses exactly when its text is a decimal
-    literal.  Inside array lambdas there is no common-subexpression
-    elimination, so parsing once per field halves the work.
-    """
-    date_text, value_text = c.getField("data_raw"), c.getField("valor_raw")
-    parsed = F.struct(
+    text = F.lit(False)
+    return F.struct(
         c.getField("pos").alias("pos"),
-        (date_text.isNull() | (date_text == "")).alias("date_missing"),
-        (value_text.isNull() | (value_text == "")).alias("value_missing"),
-        parse_day_first_date(date_text).alias("obs_date"),
-        parse_value(value_text, F.lit(False)).alias("value"),
+        date_status(c.getField("data_raw")).alias("date_status"),
+        value_status(c.getField("valor_raw"), text).alias("value_status"),
+        parse_day_first_date(c.getField("data_raw")).alias("obs_date"),
+        parse_value(c.getField("valor_raw"), text).alias("value"),
     )
 
-    def status(missing: Column, result: Column) -> Column:
-        return F.when(missing, F.lit(MISSING)).when(result.isNotNull(), F.lit(OK)).otherwise(F.lit(INVALID))
-
-    return F.transform(F.array(parsed), lambda r: F.struct(
-        r.getField("pos").alias("pos"),
-        status(r.getField("date_missing"), r.getField("obs_date")).alias("date_status"),
-        status(r.getField("value_missing"), r.getField("value")).alias("value_status"),
-        r.getField("obs_date").alias("obs_date"),
-        r.getField("value").alias("value"),
-    ))[0]
-
 
 _CLEAN_ARRAY = "array<struct<obs_date:date,pos:int,value:double>>"
 
