@@ -163,11 +163,16 @@ def clean_all_series(spark: SparkSession, root: str) -> DataFrame:
 # It restates the selection and cleaning rules independently of the Spark
 # plans above; the tests compare both engines on the same tables.
 
-CHOSEN_SQL_CTES = r"""
+def chosen_sql_ctes(version_filter: str = "") -> str:
+    """The selection and cleaning CTEs, optionally over a filtered version set."""
+    return _CHOSEN_SQL_TEMPLATE.replace("{version_filter}", version_filter)
+
+
+_CHOSEN_SQL_TEMPLATE = r"""
 versions AS (
     SELECT version_id, path, modified_at, size_bytes, content,
            CASE WHEN len(string_split(path, '/')) = 3 THEN string_split(path, '/')[2] END AS series_code
-    FROM snapshot_files
+    FROM snapshot_files {version_filter}
 ),
 chosen AS (
     SELECT v.series_code, v.path, v.version_id, v.modified_at, v.content,
@@ -216,6 +221,8 @@ clean AS (
     GROUP BY ALL
 )"""
 
+CHOSEN_SQL_CTES = chosen_sql_ctes()
+
 LATEST_SNAPSHOT_SQL = f"""WITH {CHOSEN_SQL_CTES}
 SELECT series_code, path, version_id, modified_at,
        CAST(strptime(regexp_extract(path, '_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.json$', 1), '%Y-%m-%d') AS DATE) AS run_date,

@@ -210,7 +210,7 @@ def _re(expr: str, places: int) -> str:
     return f"CAST(round_even(CAST({expr} AS DECIMAL(28,10)), {places}) AS DOUBLE)"
 
 
-DAILY_FACT_SQL_CTES = CHOSEN_SQL_CTES + f""",
+DAILY_FACT_SQL_PART = f""",
 fx AS (SELECT series_code, obs_date, value FROM clean WHERE indicator = 'dolar'),
 fx_windows AS (
     SELECT series_code, obs_date, value,
@@ -241,6 +241,8 @@ daily_fact AS (
     FROM fx_pct
 )"""
 
+DAILY_FACT_SQL_CTES = CHOSEN_SQL_CTES + DAILY_FACT_SQL_PART
+
 DAILY_FX_FACT_SQL = f"WITH {DAILY_FACT_SQL_CTES}\nSELECT * FROM daily_fact"
 
 FX_STRESS_DAYS_SQL = f"""WITH {DAILY_FACT_SQL_CTES}

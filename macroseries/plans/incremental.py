@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.plans.clean import chosen_snapshots, clean_series
-from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, monthly_fact_frame, with_economy
+from macroseries.plans.clean import CHOSEN_SQL_CTES, chosen_snapshots, clean_series
+from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_MACRO_FACT_SQL, monthly_fact_frame, with_economy
 from macroseries.session import fresh_root, path_exists
 from macroseries.sources import bronze, sinks
 from macroseries.sources.state import VersionedTable
@@ -109,3 +109,11 @@ def monthly_fact_incremental(spark: SparkSession, root: str, state_root: str | N
     job = MonthlyFactIncremental(spark, state_root or fresh_root(spark, "monthly-incremental"))
     job.run(SeriesInputs.load(spark, root))
     return job.result()
+
+
+# Reference SQL (DuckDB dialect): after a run over all rows the stored
+# results equal the batch products.
+
+SILVER_INCREMENTAL_REFRESH_SQL = "WITH " + CHOSEN_SQL_CTES + "\nSELECT series_code, obs_date, value FROM clean"
+
+MONTHLY_FACT_INCREMENTAL_SQL = MONTHLY_MACRO_FACT_SQL

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.plans.bronze_audit import bad_date
-from macroseries.plans.clean import SERIES, clean_documents
+from macroseries.plans.clean import SERIES, chosen_sql_ctes, clean_documents
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -121,3 +121,12 @@ def silver_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS
     """Each series' clean history as it stood at a past moment."""
     t = SeriesInputs.load(spark, root)
     return silver_as_of_frame(t.snapshot_files, t.series_catalog, as_of)
+
+
+# Reference SQL (DuckDB dialect) for the history as of the default moment:
+# series whose chosen version then was malformed give no rows.
+
+SILVER_AS_OF_SQL = "WITH " + chosen_sql_ctes("WHERE modified_at <= TIMESTAMPTZ '2024-06-30 23:59:59+00'") + """
+SELECT series_code, obs_date, value FROM clean
+WHERE series_code NOT IN (SELECT series_code FROM chosen WHERE NOT is_array)
+  AND series_code NOT IN (SELECT series_code FROM parsed WHERE date_status = 'invalid')"""

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macroseries.plans.clean import SERIES, clean_documents
+from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, clean_documents
 from macroseries.plans.bronze_audit import count_bad_dates
-from macroseries.plans.daily import daily_fact_frame
+from macroseries.plans.daily import DAILY_FACT_SQL_CTES, daily_fact_frame
 from macroseries.session import fresh_root, path_exists
 from macroseries.sources import bronze
 from macroseries.sources.state import VersionedTable
@@ -158,3 +158,14 @@ def daily_fx_fact_incremental(spark: SparkSession, root: str, state_root: str |
     query = job.start(version_stream(spark, source, schema, files_per_batch))
     query.awaitTermination()
     return job.result()
+
+
+# Reference SQL (DuckDB dialect): once every version has arrived the stream
+# results equal the batch products.
+
+BRONZE_STREAM_LATEST_SQL = "WITH " + CHOSEN_SQL_CTES + "\nSELECT series_code, path, version_id, modified_at FROM chosen"
+
+DAILY_FX_FACT_INCREMENTAL_SQL = "WITH " + DAILY_FACT_SQL_CTES + """
+SELECT series_code, data_cotacao, cotacao_dolar, variacao_percentual_diaria, media_movel_30d,
+       classificacao_mercado, flag_estresse_cambial
+FROM daily_fact"""

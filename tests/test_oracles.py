@@ -2,7 +2,8 @@
 
 import pytest
 
-from macroseries.plans import bronze_audit, clean, daily, fetch_log, monthly, profile, questions
+from macroseries.plans import bronze_audit, clean, daily, fetch_log, incremental, monthly, pipeline, profile, questions, revisions
+from macroseries.streaming import latest
 from macroseries.sources import fetch
 
 from tests.helpers import assert_same, duck
@@ -74,3 +75,21 @@ AUDIT_CASES = [
 @pytest.mark.parametrize("query,sql,keys", AUDIT_CASES, ids=[c[0].__name__ for c in AUDIT_CASES])
 def test_audit_query_matches_reference_sql(spark, sf01, query, sql, keys):
     assert_same(query(spark, sf01), duck(sf01), sql, keys)
+
+
+PRODUCT_CASES = [
+    (pipeline.gold_quality_report, pipeline.GOLD_QUALITY_REPORT_SQL, ["table_name", "column_name", "test"]),
+    (pipeline.staging_load, pipeline.STAGING_LOAD_SQL, ["series_code"]),
+    (incremental.silver_incremental_refresh, incremental.SILVER_INCREMENTAL_REFRESH_SQL, ["series_code", "obs_date"]),
+    (incremental.monthly_fact_incremental, incremental.MONTHLY_FACT_INCREMENTAL_SQL, ["economy_code", "data_referencia"]),
+    (latest.bronze_stream_latest, latest.BRONZE_STREAM_LATEST_SQL, ["series_code"]),
+    (latest.daily_fx_fact_incremental, latest.DAILY_FX_FACT_INCREMENTAL_SQL, ["series_code", "data_cotacao"]),
+    (revisions.silver_as_of, revisions.SILVER_AS_OF_SQL, ["series_code", "obs_date"]),
+    (questions.real_return_12m, questions.REAL_RETURN_12M_SQL, ["economy_code", "data_referencia"]),
+    (questions.economy_dashboard, questions.ECONOMY_DASHBOARD_SQL, ["economy_code"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,keys", PRODUCT_CASES, ids=[c[0].__name__ for c in PRODUCT_CASES])
+def test_product_matches_reference_sql(spark, sf01, query, sql, keys):
+    assert_same(query(spark, sf01), duck(sf01), sql, keys)
