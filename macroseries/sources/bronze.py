@@ -87,8 +87,16 @@ def latest_versions(versions: DataFrame, keys: tuple[str, ...] = ("series_code",
 
 
 def attach_content(chosen: DataFrame, snapshot_files: DataFrame) -> DataFrame:
-    """Join the object bodies of the chosen versions back by ``version_id``."""
-    bodies = snapshot_files.select(F.col("version_id").alias("_vid"), "content")
+    """Join the object bodies of the chosen versions back by ``version_id``.
+
+    The body scan is first semi-joined with the chosen ids alone (8 bytes per
+    version), which adaptive execution broadcasts whenever their measured
+    size is under the broadcast threshold; only the chosen bodies then meet
+    the chosen metadata.  Beyond the threshold the semi-join falls back to a
+    shuffle join, still moving only ids and chosen bodies into the final join.
+    """
+    ids = chosen.select(F.col("version_id").alias("_vid"))
+    bodies = snapshot_files.select(F.col("version_id").alias("_vid"), "content").join(ids, "_vid", "left_semi")
     return chosen.join(bodies, chosen["version_id"] == bodies["_vid"], "inner").drop("_vid")
 
 

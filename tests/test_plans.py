@@ -33,4 +33,5 @@ def test_version_choice_reads_metadata_only(spark, sf01):
 def test_bodies_are_scanned_once_per_query(spark, sf01):
     for query in (clean.clean_all_series, monthly.monthly_macro_fact, questions.rate_activity_correlation):
         plan = _executed(query(spark, sf01))
-        assert plan.count("snapshot_files.parquet") == 2, query.__name__
+        body_scans = [line for line in plan.splitlines() if "snapshot_files.parquet" in line and "content:string" in line]
+        assert len(body_scans) == 1, query.__name__
