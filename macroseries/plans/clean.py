@@ -176,7 +176,7 @@ versions AS (
 ),
 chosen AS (
     SELECT v.series_code, v.path, v.version_id, v.modified_at, v.content,
-           coalesce(json_valid(v.content) AND json_type(v.content) = 'ARRAY', false) AS is_array
+           CASE WHEN json_valid(v.content) THEN json_type(v.content) = 'ARRAY' ELSE false END AS is_array
     FROM versions v JOIN (SELECT DISTINCT series_code FROM series_catalog) c USING (series_code)
     QUALIFY row_number() OVER (PARTITION BY v.series_code ORDER BY v.modified_at DESC, v.path DESC, v.version_id DESC) = 1
 ),

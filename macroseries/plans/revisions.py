@@ -130,3 +130,78 @@ SILVER_AS_OF_SQL = "WITH " + chosen_sql_ctes("WHERE modified_at <= TIMESTAMPTZ '
 SELECT series_code, obs_date, value FROM clean
 WHERE series_code NOT IN (SELECT series_code FROM chosen WHERE NOT is_array)
   AND series_code NOT IN (SELECT series_code FROM parsed WHERE date_status = 'invalid')"""
+
+# Every usable version of a catalogued series cleaned alone.
+VERSION_SQL_CTES = r"""
+versions AS (
+    SELECT version_id, path, modified_at, content,
+           CASE WHEN len(string_split(path, '/')) = 3 THEN string_split(path, '/')[2] END AS series_code
+    FROM snapshot_files
+),
+arrays AS (
+    SELECT v.* FROM versions v JOIN (SELECT DISTINCT series_code FROM series_catalog) c USING (series_code)
+    WHERE CASE WHEN json_valid(v.content) THEN json_type(v.content) = 'ARRAY' ELSE false END
+),
+cells AS (
+    SELECT a.series_code, a.version_id, a.modified_at, a.path, CAST(e.key AS INTEGER) AS pos,
+           json_extract_string(e.value, '$.data') AS data_raw, json_extract_string(e.value, '$.valor') AS valor_raw,
+           coalesce(json_type(e.value, '$.valor') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false) AS valor_is_number
+    FROM arrays a,
+         json_each(CASE WHEN CASE WHEN json_valid(a.content) THEN json_type(a.content) = 'ARRAY' ELSE false END THEN a.content ELSE '[]' END) e
+),
+statuses AS (
+    SELECT *,
+           CASE WHEN data_raw IS NULL OR data_raw = '' THEN 'missing'
+                WHEN regexp_full_match(data_raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                     AND try_strptime(data_raw, '%d/%m/%Y') IS NOT NULL THEN 'ok'
+                ELSE 'invalid' END AS date_status,
+           CASE WHEN valor_raw IS NULL OR (valor_raw = '' AND NOT valor_is_number) THEN 'missing'
+                WHEN valor_is_number
+                     OR regexp_full_match(valor_raw, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN 'ok'
+                ELSE 'invalid' END AS value_status
+    FROM cells
+),
+usable AS (
+    SELECT series_code, version_id, modified_at, path FROM arrays
+    WHERE version_id NOT IN (SELECT version_id FROM statuses WHERE date_status = 'invalid')
+),
+version_clean AS (
+    SELECT s.series_code, s.version_id, s.modified_at, s.path,
+           CAST(try_strptime(s.data_raw, '%d/%m/%Y') AS DATE) AS obs_date,
+           arg_min(TRY_CAST(trim(s.valor_raw) AS DOUBLE), s.pos) AS value
+    FROM statuses s JOIN usable u USING (version_id)
+    WHERE s.date_status = 'ok' AND s.value_status = 'ok'
+    GROUP BY ALL
+)"""
+
+RELEASE_HISTORY_SQL = "WITH " + VERSION_SQL_CTES + """,
+ordered AS (
+    SELECT *, lag(value) OVER (PARTITION BY series_code, obs_date ORDER BY modified_at, path, version_id) AS prev,
+           row_number() OVER (PARTITION BY series_code, obs_date ORDER BY modified_at, path, version_id) AS first_rank,
+           row_number() OVER (PARTITION BY series_code, obs_date ORDER BY modified_at DESC, path DESC, version_id DESC) AS last_rank
+    FROM version_clean
+)
+SELECT series_code, obs_date, count(*) AS versions,
+       any_value(value) FILTER (WHERE first_rank = 1) AS first_value,
+       any_value(value) FILTER (WHERE last_rank = 1) AS latest_value,
+       count(*) FILTER (WHERE prev IS NOT NULL AND value <> prev) AS revisions
+FROM ordered GROUP BY series_code, obs_date"""
+
+SNAPSHOT_REVISIONS_SQL = "WITH " + VERSION_SQL_CTES + """,
+ranked AS (
+    SELECT series_code, version_id,
+           row_number() OVER (PARTITION BY series_code ORDER BY modified_at DESC, path DESC, version_id DESC) AS rank,
+           count(*) OVER (PARTITION BY series_code) AS usable_versions
+    FROM usable
+),
+pair AS (SELECT * FROM ranked WHERE rank <= 2 AND usable_versions >= 2),
+newer AS (SELECT c.series_code, c.obs_date, c.value FROM version_clean c JOIN pair p USING (version_id) WHERE p.rank = 1),
+older AS (SELECT c.series_code, c.obs_date, c.value FROM version_clean c JOIN pair p USING (version_id) WHERE p.rank = 2),
+compared AS (
+    SELECT coalesce(n.series_code, o.series_code) AS series_code, coalesce(n.obs_date, o.obs_date) AS obs_date,
+           CASE WHEN o.obs_date IS NULL THEN 'added' WHEN n.obs_date IS NULL THEN 'removed'
+                WHEN o.value <> n.value THEN 'revised' END AS change,
+           o.value AS old_value, n.value AS new_value
+    FROM newer n FULL JOIN older o ON n.series_code = o.series_code AND n.obs_date = o.obs_date
+)
+SELECT * FROM compared WHERE change IS NOT NULL"""

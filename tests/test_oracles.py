@@ -93,3 +93,14 @@ PRODUCT_CASES = [
 @pytest.mark.parametrize("query,sql,keys", PRODUCT_CASES, ids=[c[0].__name__ for c in PRODUCT_CASES])
 def test_product_matches_reference_sql(spark, sf01, query, sql, keys):
     assert_same(query(spark, sf01), duck(sf01), sql, keys)
+
+
+HISTORY_CASES = [
+    (revisions.release_history, revisions.RELEASE_HISTORY_SQL, ["series_code", "obs_date"]),
+    (revisions.snapshot_revisions, revisions.SNAPSHOT_REVISIONS_SQL, ["series_code", "obs_date"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,keys", HISTORY_CASES, ids=[c[0].__name__ for c in HISTORY_CASES])
+def test_history_matches_reference_sql(spark, sf01, query, sql, keys):
+    assert_same(query(spark, sf01), duck(sf01), sql, keys)
