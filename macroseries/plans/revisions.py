@@ -35,8 +35,7 @@ def is_usable() -> F.Column:
 
 def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
     """Catalogued versions whose body is an array with no invalid date, with their cells."""
-    versions = bronze.catalogued_versions(snapshot_files, series_catalog).select(*VERSION)
-    docs = with_cells(bronze.with_documents(bronze.attach_content(versions, snapshot_files)))
+    docs = with_cells(bronze.with_documents(bronze.catalogued_bodies(snapshot_files, series_catalog)))
     return docs.where(is_usable()).select(*VERSION, "doc_kind", "content", "cells")
 
 

@@ -74,6 +74,20 @@ def catalogued_versions(snapshot_files: DataFrame, series_catalog: DataFrame) ->
     return version_listing(snapshot_files).join(codes, "series_code", "left_semi")
 
 
+def catalogued_bodies(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """Every version of a catalogued series with its body, read in place.
+
+    For jobs that touch all versions: the only join is a semi-join with the
+    catalogue's series codes (one row per series), so bodies are never
+    shuffled.
+    """
+    codes = series_catalog.select("series_code")
+    listing = snapshot_files.select(
+        "version_id", "path", "modified_at", "content", series_folder(F.col("path")).alias("series_code"),
+    )
+    return listing.join(codes, "series_code", "left_semi")
+
+
 def latest_versions(versions: DataFrame, keys: tuple[str, ...] = ("series_code",)) -> DataFrame:
     """Per key, the version with the greatest (modified_at, path, version_id)."""
     order = F.struct(*VERSION_ORDER)
