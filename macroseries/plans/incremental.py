@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.plans.clean import CHOSEN_SQL_CTES, chosen_snapshots, clean_series
+from macroseries.plans.clean import CHOSEN_SQL_CTES, clean_series
 from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_MACRO_FACT_SQL, monthly_fact_frame, with_economy
 from macroseries.session import fresh_root, path_exists
 from macroseries.sources import bronze, sinks

@@ -15,7 +15,6 @@ object and leaves other days alone.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request

@@ -6,7 +6,7 @@ import json
 import os
 
 from macroseries.sources import fetch
-from tests.helpers import Store, payload
+from tests.helpers import Store
 
 
 def fake_transport(url, params, timeout):
