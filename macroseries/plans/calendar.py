@@ -78,3 +78,11 @@ def align_economy_daily(filled: DataFrame, series_catalog: DataFrame, economies:
     return days.join(wide_daily, ["economy_code", "cal_date"], "left").withColumn(
         "month", F.trunc("cal_date", "month")
     ).join(wide_monthly, ["economy_code", "month"], "left").drop("month")
+
+
+def economy_daily_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Each economy's four indicators side by side on its daily calendar,
+    daily series carried forward and monthly values held for their month."""
+    t = SeriesInputs.load(spark, root)
+    clean = cut_lineage(spark, clean_series(t.snapshot_files, t.series_catalog, t.indicators))
+    return align_economy_daily(fill_calendar(clean, t.indicators), t.series_catalog, t.economies)
