@@ -198,6 +198,37 @@ def latest_fx_month_range(spark: SparkSession, root: str) -> DataFrame:
     return out.select("series_code", "last_date", "last_value", "month_start", "month_max", "month_min", "month_days")
 
 
+def volatility_regimes_frame(fact: DataFrame) -> DataFrame:
+    """Spells of consecutive quotes whose 30-row volatility is above the
+    series' own median volatility.
+
+    A keyed gaps-and-islands: rows above the median get the difference of
+    two row numbers as a spell id, then each spell is aggregated.  Every
+    window is partitioned by series, whose length is bounded by its snapshot.
+    """
+    series = Window.partitionBy("series_code")
+    ordered = series.orderBy("data_cotacao")
+    vol = F.col("volatilidade_movel_30d")
+    marked = fact.select("series_code", "data_cotacao", vol.alias("vol")).withColumn(
+        "median_volatility", F.percentile(F.col("vol"), 0.5).over(series)
+    ).withColumn("high", F.coalesce(F.col("vol") > F.col("median_volatility"), F.lit(False)))
+    spells = marked.withColumn(
+        "spell", F.row_number().over(ordered) - F.row_number().over(Window.partitionBy("series_code", "high").orderBy("data_cotacao"))
+    ).where("high")
+    return spells.groupBy("series_code", "spell").agg(
+        F.min("data_cotacao").alias("regime_start"),
+        F.max("data_cotacao").alias("regime_end"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("vol").alias("peak_volatility"),
+        F.first("median_volatility").alias("median_volatility"),
+    ).select("series_code", "regime_start", "regime_end", "days", "peak_volatility", "median_volatility")
+
+
+def fx_volatility_regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Per FX series, the spells of elevated volatility: start, end, length and peak."""
+    return volatility_regimes_frame(daily_fx_fact(spark, root))
+
+
 # Reference SQL (DuckDB dialect); see ``CHOSEN_SQL_CTES``.
 
 def _r(expr: str, places: int) -> str:
@@ -322,3 +353,19 @@ SELECT l.series_code, l.last_date, l.last_value, CAST(date_trunc('month', l.last
 FROM last l JOIN fx f ON f.series_code = l.series_code
      AND date_trunc('month', f.obs_date) = date_trunc('month', l.last_date)
 GROUP BY ALL"""
+
+FX_VOLATILITY_REGIMES_SQL = f"""WITH {DAILY_FACT_SQL_CTES},
+marked AS (
+    SELECT series_code, data_cotacao, volatilidade_movel_30d AS vol,
+           quantile_cont(volatilidade_movel_30d, 0.5) OVER (PARTITION BY series_code) AS median_volatility
+    FROM daily_fact
+),
+flagged AS (SELECT *, coalesce(vol > median_volatility, false) AS high FROM marked),
+spells AS (
+    SELECT *, row_number() OVER (PARTITION BY series_code ORDER BY data_cotacao)
+              - row_number() OVER (PARTITION BY series_code, high ORDER BY data_cotacao) AS spell
+    FROM flagged
+)
+SELECT series_code, min(data_cotacao) AS regime_start, max(data_cotacao) AS regime_end, count(*) AS days,
+       max(vol) AS peak_volatility, any_value(median_volatility) AS median_volatility
+FROM spells WHERE high GROUP BY series_code, spell"""

@@ -131,3 +131,16 @@ def test_frame_edges(spark, tmp_path):
     assert trailing == [None] * 11 + [6.0, 6.0, 6.0]
     cadence = {r.series_code: (r.min_gap_days, r.max_gap_days) for r in profile.cadence_range(spark, root).collect()}
     assert cadence["HOM.ipca"] == (28, 31)
+
+
+def test_volatility_regimes_are_spells_above_the_median(spark, daily_root):
+    fact = daily.daily_fx_fact(spark, daily_root)
+    vols = {r.data_cotacao: r.volatilidade_movel_30d for r in fact.collect()}
+    spells = daily.fx_volatility_regimes(spark, daily_root).orderBy("regime_start").collect()
+    median = spells[0].median_volatility
+    assert median == pytest.approx(0.0551)
+    # Volatilities after the first row: 0.0707, 0.0583, 0.0482, 0.0421, 0.0589, 0.0551, 0.0524.
+    assert [(s.regime_start, s.regime_end, s.days) for s in spells] == [
+        (D(2024, 1, 3), D(2024, 1, 4), 2), (D(2024, 1, 9), D(2024, 1, 9), 1),
+    ]
+    assert spells[0].peak_volatility == vols[D(2024, 1, 3)]

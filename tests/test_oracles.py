@@ -26,6 +26,7 @@ CASES = [
     (daily.fx_monthly_summary, daily.FX_MONTHLY_SUMMARY_SQL, ["series_code", "data_referencia"]),
     (daily.fx_monthly_tail, daily.FX_MONTHLY_TAIL_SQL, ["series_code", "months_back"]),
     (daily.latest_fx_month_range, daily.LATEST_FX_MONTH_RANGE_SQL, ["series_code"]),
+    (daily.fx_volatility_regimes, daily.FX_VOLATILITY_REGIMES_SQL, ["series_code", "regime_start"]),
 ]
 
 
