@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from macroseries.plans.clean import CHOSEN_SQL_CTES, clean_series
 from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_MACRO_FACT_SQL, monthly_fact_frame, with_economy
-from macroseries.session import fresh_root, path_exists
+from macroseries.session import cut_lineage, fresh_root, path_exists
 from macroseries.sources import bronze, sinks
 from macroseries.sources.state import VersionedTable
 from macroseries.sources.tables import SeriesInputs
@@ -63,13 +63,16 @@ class MonthlyFactIncremental:
     """The monthly fact kept current by rebuilding only economies whose series changed.
 
     The stored fact is partitioned by economy, so rebuilding an economy
-    replaces its partition whole, dropping months that no longer exist.
+    replaces its partition whole, dropping months that no longer exist.  An
+    economy whose rebuild yields no rows at all is recorded as retired and
+    left out of the result, since writing nothing cannot replace a partition.
     """
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.fact = f"{state_root.rstrip('/')}/fact"
         self.seen = VersionedTable(spark, f"{state_root.rstrip('/')}/economy_versions")
+        self.retired = VersionedTable(spark, f"{state_root.rstrip('/')}/retired_economies")
 
     def run(self, t: SeriesInputs) -> None:
         owners = t.series_catalog.select("series_code", "economy_id").join(
@@ -85,7 +88,8 @@ class MonthlyFactIncremental:
             both = chosen.alias("n").join(recorded.alias("o"), ["economy_code", "series_code"], "full")
             changed = both.where(~F.col("n.version_id").eqNullSafe(F.col("o.version_id"))).select("economy_code").distinct()
         catalog = t.series_catalog.join(owners, "series_code").join(changed, "economy_code", "left_semi").drop("economy_code")
-        rows = with_economy(clean_series(t.snapshot_files, catalog, t.indicators), catalog, t.economies)
+        # The rebuilt rows feed both the fact and the retired set: cut their lineage once.
+        rows = cut_lineage(self.spark, with_economy(clean_series(t.snapshot_files, catalog, t.indicators), catalog, t.economies))
         (
             monthly_fact_frame(rows)
             .repartition("economy_code")
@@ -95,12 +99,19 @@ class MonthlyFactIncremental:
             .partitionBy("economy_code")
             .parquet(self.fact)
         )
+        emptied = changed.join(rows.select("economy_code").distinct(), "economy_code", "left_anti")
+        before = self.retired.read()
+        retired = emptied if before is None else before.join(changed, "economy_code", "left_anti").unionByName(emptied)
+        self.retired.commit(retired)
         self.seen.commit(chosen)
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.fact):
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in MONTHLY_FACT_COLUMNS)).limit(0)
         stored = self.spark.read.parquet(self.fact).withColumn("economy_code", F.col("economy_code").cast("string"))
+        retired = self.retired.read()
+        if retired is not None:
+            stored = stored.join(retired, "economy_code", "left_anti")
         return stored.select(*MONTHLY_FACT_COLUMNS)
 
 

@@ -99,3 +99,18 @@ def test_daily_fact_stream_matches_batch(spark, scratch):
     job.start(latest.version_stream(spark, source, schema, files_per_batch=1)).awaitTermination()
     expected = daily.daily_fx_fact(spark, root).select(*latest.INCREMENTAL_FACT_COLUMNS)
     assert _rows(job.result()) == _rows(expected)
+
+
+def test_monthly_incremental_drops_an_economy_that_empties(spark, scratch):
+    store = _versions()
+    first = store.write(spark, os.path.join(scratch, "t1"))
+    job = incremental.MonthlyFactIncremental(spark, os.path.join(scratch, "state"))
+    job.run(SeriesInputs.load(spark, first))
+    # Newest versions of both of E01's series are empty arrays.
+    store.snapshot("E01.dolar", "2024-01-12", "[]", written=ts("2024-01-12"))
+    store.snapshot("E01.selic", "2024-01-12", "[]", written=ts("2024-01-12"))
+    second = store.write(spark, os.path.join(scratch, "t2"))
+    job.run(SeriesInputs.load(spark, second))
+    expected = _rows(monthly.monthly_macro_fact(spark, second))
+    assert {r[0] for r in expected} == {"HOM"}
+    assert _rows(job.result()) == expected
