@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A landed snapshot path: root folder, series folder, file named after the
-# series and the landing run date.
-SNAPSHOT_PATH = r"^([^/]+)/([^/]+)/([^/]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
+# A landed snapshot path: the bronze root, the series folder, and a file named
+# after the series and the landing run date.
+SNAPSHOT_PATH = r"^bronze/([^/]+)/([^/]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 
 
 def series_folder(path: Column) -> Column:
@@ -22,8 +22,8 @@ def file_name_date(path: Column) -> Column:
 
 def file_run_date(path: Column) -> Column:
     """Run date of a well-formed snapshot path whose file repeats its folder."""
-    folder = F.regexp_extract(path, SNAPSHOT_PATH, 2)
-    stem = F.regexp_extract(path, SNAPSHOT_PATH, 3)
+    folder = F.regexp_extract(path, SNAPSHOT_PATH, 1)
+    stem = F.regexp_extract(path, SNAPSHOT_PATH, 2)
     well_formed = path.rlike(SNAPSHOT_PATH) & (folder == stem)
     return F.when(well_formed, file_name_date(path))
 
