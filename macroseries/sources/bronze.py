@@ -207,7 +207,8 @@ def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
     """
     fields = F.try_variant_get(e, "$", "map<string,variant>")
     valor = F.try_variant_get(e, "$.valor", "variant")
-    extra = F.size(F.array_except(F.map_keys(fields), F.array(F.lit("data"), F.lit("valor"))))
+    others = F.array_except(F.map_keys(fields), F.array(F.lit("data"), F.lit("valor")))
+    extra = F.when(fields.isNotNull(), F.size(others))
     is_number = _is_number(valor)
     value_text = F.try_variant_get(e, "$.valor", "string")
     if valor_texts is not None:
