@@ -3,13 +3,14 @@
 Jobs that write (the refresh pipeline, incremental refreshes, streams) take
 an output root as an argument.  When none is given they use a fresh folder
 under the session's shared checkpoint directory (``spark.checkpoint.dir``),
-which a cluster points at shared storage; only when that setting is absent,
-as in local runs, a temporary folder is created and registered as the
-checkpoint directory.
+which a cluster points at shared storage.  A local session without that
+setting gets a temporary folder; a cluster session without it is an error,
+since executors could not read each other's files.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor shares")
         base = tempfile.mkdtemp(prefix="macroseries-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
