@@ -49,3 +49,13 @@ def add_columns(docs: DataFrame, compute: Callable[[list], dict], added: dict[st
 
     schema = ", ".join([f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep] + [f"`{name}` {kind}" for name, kind in added.items()])
     return docs.select(*[F.col(f"`{name}`") for name in keep], F.col("text").alias("_text_to_read")).mapInArrow(run, schema)
+
+
+#: Ids that one broadcast may hold (about 32 MB); beyond it they are shuffled.
+BROADCAST_IDS = 1_000_000
+
+
+def select_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) the stored
+    ``ids``.  While they are few, no text is shuffled."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macroseries.llm.arrays import let, small_letters
-from macroseries.llm.corpus import stored
+from macroseries.llm.corpus import select_ids, stored
 from macroseries.sources.tables import read_table
 
 WINDOW = 10
@@ -20,7 +20,7 @@ GRAM = 5
 GRAMS_IN_WINDOW = WINDOW - GRAM + 1
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Documents with matches that one broadcast may hold; beyond it they are shuffled.
+#: Documents whose matched items one broadcast may hold; beyond it they are shuffled.
 BROADCAST_ROWS = 20_000
 
 
@@ -129,3 +129,9 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "item_ids",
     )
+
+
+def keep_clean(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without those that hold a window of any item."""
+    hit = find_items(spark, docs, items).where("n_hit > 0").select("doc_id").distinct()
+    return select_ids(docs, stored(spark, hit, "contaminated"), "left_anti")
