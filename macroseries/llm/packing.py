@@ -13,8 +13,10 @@ shuffled and at most one sequence of each task is padded.
 from __future__ import annotations
 
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,9 +29,13 @@ from macroseries.sources.tables import read_table
 
 TIERS = (2048, 1024, 512, 256)
 END = 1
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 20
 STEP_TOKENS = 32 * 2048
-CACHED_WORDS = 200_000
+KNOWN_WORDS = 200_000
+#: A character that is one token by itself, and a word that no text can hold.
+MARK = "~"
+END_OF_TEXT = " "
+LAST_MARK = re.compile(r"(?<=[a-z])([.,])[ \n]")
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -40,24 +46,65 @@ PIECES = {
 PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, context int, step_id long, token_ids binary"
 
 
+def plain(text: str) -> str:
+    """A text with the same ids in which equal words are written alike: in small
+    letters, and with single marks after a word set apart."""
+    if not any(letter in text for letter in "\u0130\u03a3"):  # their small letters depend on more than the letter
+        text = text.lower()
+    return LAST_MARK.sub(r" \1 ", text).replace("\n", " ")
+
+
 class WordTokenizer:
-    """Token ids of texts by a vocabulary that never merges across spaces, so
-    that the ids of frequent words can be kept."""
+    """Token ids of texts by a vocabulary that never merges across spaces.
+
+    The ids of known words lie in one array.  New words are encoded many at a
+    time, with ``MARK`` between them to tell where the ids of each end."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.ids = Tokenizer.from_str(vocabulary), {"": ()}
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.clear()
+
+    def clear(self) -> None:
+        self.place, self.starts, self.ids = {END_OF_TEXT: 0}, np.array([0, 1]), np.array([END], "<u4")
+
+    def learn(self, words: list[str]) -> None:
+        plain = [word for word in words if MARK not in word]
+        texts = [f" {MARK} ".join([*plain[at : at + 512], ""]) for at in range(0, len(plain), 512)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([*chain.from_iterable(text.ids for text in found)], "<u4")
+        marks = np.flatnonzero(ids == self.mark)
+        ends = [self.starts[-1] + marks - np.arange(len(marks))]
+        parts = [self.ids, np.delete(ids, marks)]
+        others = [word for word in words if MARK in word]
+        for word in others:
+            parts.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4"))
+            ends.append([sum(map(len, parts))])
+        self.place.update(zip(chain(plain, others), range(len(self.place), len(self.place) + len(words))))
+        self.starts, self.ids = np.concatenate([self.starts, *ends]).astype(np.int64), np.concatenate(parts)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, then the end id; null counts as empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.ids))
-        if len(self.ids) + len(new) > CACHED_WORDS:
-            self.ids = {"": ()}
-            new = list(set(chain.from_iterable(split)) - {""})
-        self.ids.update(zip(new, (tuple(found.ids) for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [np.array([*chain.from_iterable(map(self.ids.__getitem__, words)), END], "<u4") for words in split]
+        split = [[*filter(None, plain(text or "").split(" ")), END_OF_TEXT] for text in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.place) > KNOWN_WORDS:
+            self.clear()
+        self.learn([*words.difference(self.place)])
+        place = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64)
+        lengths = self.starts[place + 1] - self.starts[place]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.starts[place] - ends + lengths, lengths)]
+        return np.split(ids, ends[np.cumsum([*map(len, split)]) - 1][:-1])
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(vocabulary: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with one thread,
+    as Spark expects of a task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(vocabulary)
 
 
 class Packer:
@@ -144,7 +191,7 @@ def pack(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(vocabulary.value), Packer(TaskContext.get().partitionId())
+        tokenizer, packer = tokenizer_of(vocabulary.value), Packer(TaskContext.get().partitionId())
         for batch in slices(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
                 packer.add(doc_id, ids)
