@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macroseries.sources.tables import read_table
 
-#: Spellings that licence texts use for the same word.
+#: Spellings that licence texts use for the same words, without punctuation.
 EQUIVALENT = {
-    "licence": "license", "licenced": "licensed", "sub-license": "sublicense", "non-commercial": "noncommercial",
-    "copyright holder": "copyright owner", "v2.0": "version 2.0", "v3": "version 3", "https": "http",
+    "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "copyright holder": "copyright owner",
+    " v2": " version 2", " v3": " version 3", "https": "http",
 }
 
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -50,9 +50,10 @@ def canonical(text: Column) -> Column:
     """The form of a text by which licences are compared; empty if it has no
     letters or digits outside copyright lines."""
     text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return text
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:

@@ -39,14 +39,15 @@ def _span(start: Column, end: Column, rank: int) -> Column:
     return F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), end.cast("int").alias("end"))
 
 
-NO_SPANS = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+def no_spans() -> Column:
+    return F.array().cast("array<struct<start:int,rank:int,end:int>>")
 
 
 def matches(text: Column, pattern: str, rank: int) -> Column:
     """The spans of a pattern's matches from left to right."""
 
     def place(found: Column, between: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), NO_SPANS.alias("spans"))
+        start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
         def step(done: Column, i: Column) -> Column:
             begin = done["at"] + F.length(between[i])
@@ -56,7 +57,7 @@ def matches(text: Column, pattern: str, rank: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda done: done["spans"])
 
     every = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return let(every, lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda between: place(found, between))).otherwise(NO_SPANS))
+    return let(every, lambda found: F.when(F.size(found) > 0, let(F.split(text, pattern, -1), lambda between: place(found, between))).otherwise(no_spans()))
 
 
 def assigned(text: Column) -> Column:
