@@ -4,11 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, null when the denominator is 0 or null."""
-    return F.try_divide(numerator, denominator)
-
-
 def pct_change(current: Column, base: Column) -> Column:
     """Percent change from ``base`` to ``current``; null on a zero or null base."""
     return F.try_divide(current - base, base) * F.lit(100.0)

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 _SNAP = "decimal(28,10)"
 
 
+def _or_whole(rounded: Column, col: Column) -> Column:
+    """``rounded``, or the value itself where it is too large to have decimals."""
+    return F.coalesce(rounded.cast("double"), F.when(F.abs(col) >= 1e17, F.when(~F.isnan(col), col)))
+
+
 def round_half_away(col: Column, scale: int) -> Column:
     """Round to ``scale`` places, ties away from zero (gold-layer rounding)."""
-    return F.round(col.try_cast(_SNAP), scale).cast("double")
+    return _or_whole(F.round(col.try_cast(_SNAP), scale), col)
 
 
 def round_half_even(col: Column, scale: int) -> Column:
     """Round to ``scale`` places, ties to the even digit (notebook rounding)."""
-    return F.bround(col.try_cast(_SNAP), scale).cast("double")
+    return _or_whole(F.bround(col.try_cast(_SNAP), scale), col)

@@ -67,8 +67,3 @@ def moving_max(value: str, keys: Sequence[str], date: str, n: int) -> Column:
 def change_pct(value: str, keys: Sequence[str], date: str, n: int = 1) -> Column:
     """Percent change against the value ``n`` rows earlier; null on a zero base."""
     return pct_change(F.col(value), previous_value(value, keys, date, n))
-
-
-def with_row_position(df: DataFrame, keys: Sequence[str], date: str, out: str = "position") -> DataFrame:
-    """0-based chronological position within each series."""
-    return df.withColumn(out, F.row_number().over(ordered(keys, date)) - 1)

@@ -20,19 +20,18 @@ from macroseries.sources.tables import SeriesInputs
 
 
 def calendar_slots(clean: DataFrame, indicators: DataFrame) -> DataFrame:
-    """(series_code, indicator, cadence, cal_date) for every slot of each series' span."""
+    """(series_code, indicator, cadence, cal_date) for every slot of each series'
+    span; daily series have slots on all days of the week."""
     bounds = clean.groupBy("series_code", "indicator").agg(
         F.min("obs_date").alias("first"), F.max("obs_date").alias("last")
     ).join(indicators.select("indicator", "cadence"), "indicator", "left")
     monthly = F.col("cadence") == "monthly"
     months = F.sequence(F.trunc("first", "month"), F.col("last"), F.expr("INTERVAL 1 MONTH"))
     days = F.sequence(F.col("first"), F.col("last"), F.expr("INTERVAL 1 DAY"))
-    slots = bounds.select(
+    return bounds.select(
         "series_code", "indicator", "cadence",
         F.explode(F.when(monthly, months).otherwise(days)).alias("cal_date"),
     )
-    weekday = F.weekday("cal_date") < 5
-    return slots.where(monthly | weekday)
 
 
 def fill_calendar(clean: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -45,12 +44,13 @@ def fill_calendar(clean: DataFrame, indicators: DataFrame) -> DataFrame:
     ).agg(F.min_by("value", "obs_date").alias("obs_value"), F.min("obs_date").alias("obs_date"))
     joined = slots.join(observed, ["series_code", "cal_date"], "left")
     carry = Window.partitionBy("series_code").orderBy("cal_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Weekends are dropped last, so a weekend quote still reaches Monday.
     return joined.select(
         "series_code", "indicator", "cadence", "cal_date",
         F.last("obs_value", ignorenulls=True).over(carry).alias("value"),
         F.col("obs_date").isNull().alias("filled"),
         F.last("obs_date", ignorenulls=True).over(carry).alias("source_date"),
-    )
+    ).where(monthly | (F.weekday("cal_date") < 5))
 
 
 def calendar_fill(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +63,9 @@ def calendar_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def align_economy_daily(filled: DataFrame, series_catalog: DataFrame, economies: DataFrame) -> DataFrame:
     """Filled series of each economy side by side on its daily calendar: one
-    column per indicator kind; monthly values hold for their whole month."""
+    column per indicator kind.  Daily values hold until the next one, also past
+    a series' own end; monthly values hold for their whole month.  The calendar
+    spans the daily series, or the months of an economy that has none."""
     owners = series_catalog.select("series_code", "economy_id").join(
         economies.select("economy_id", "economy_code"), "economy_id"
     )
@@ -72,10 +74,15 @@ def align_economy_daily(filled: DataFrame, series_catalog: DataFrame, economies:
     monthly = rows.where(F.col("cadence") == "monthly").select(
         "economy_code", "indicator", F.col("cal_date").alias("month"), "value"
     )
-    days = daily.select("economy_code", "cal_date").distinct()
+    is_daily = F.col("cadence") == "daily"
+    edge = lambda pick, month: F.coalesce(pick(F.when(is_daily, F.col("cal_date"))), pick(month))
+    days = rows.groupBy("economy_code").agg(edge(F.min, F.col("cal_date")).alias("first"), edge(F.max, F.last_day("cal_date")).alias("last"))
+    days = days.select("economy_code", F.explode(F.sequence("first", "last")).alias("cal_date")).where(F.weekday("cal_date") < 5)
+    carry = Window.partitionBy("economy_code").orderBy("cal_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wide_daily = daily.groupBy("economy_code", "cal_date").pivot("indicator", ["selic", "dolar"]).agg(F.first("value"))
     wide_monthly = monthly.groupBy("economy_code", "month").pivot("indicator", ["ipca", "ibcbr"]).agg(F.first("value"))
-    return days.join(wide_daily, ["economy_code", "cal_date"], "left").withColumn(
+    held = {name: F.last(name, ignorenulls=True).over(carry) for name in ("selic", "dolar")}
+    return days.join(wide_daily, ["economy_code", "cal_date"], "left").withColumns(held).withColumn(
         "month", F.trunc("cal_date", "month")
     ).join(wide_monthly, ["economy_code", "month"], "left").drop("month")
 

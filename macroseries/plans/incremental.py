@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.plans.clean import CHOSEN_SQL_CTES, clean_series
-from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_MACRO_FACT_SQL, monthly_fact_frame, with_economy
+from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_FACT_SCHEMA, monthly_fact_frame, with_economy
 from macroseries.session import cut_lineage, fresh_root, path_exists
 from macroseries.sources import bronze, sinks
 from macroseries.sources.state import VersionedTable
@@ -107,8 +107,8 @@ class MonthlyFactIncremental:
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.fact):
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in MONTHLY_FACT_COLUMNS)).limit(0)
-        stored = self.spark.read.parquet(self.fact).withColumn("economy_code", F.col("economy_code").cast("string"))
+            return self.spark.createDataFrame([], MONTHLY_FACT_SCHEMA)
+        stored = self.spark.read.schema(MONTHLY_FACT_SCHEMA).parquet(self.fact)
         retired = self.retired.read()
         if retired is not None:
             stored = stored.join(retired, "economy_code", "left_anti")
@@ -126,5 +126,3 @@ def monthly_fact_incremental(spark: SparkSession, root: str, state_root: str | N
 # results equal the batch products.
 
 SILVER_INCREMENTAL_REFRESH_SQL = "WITH " + CHOSEN_SQL_CTES + "\nSELECT series_code, obs_date, value FROM clean"
-
-MONTHLY_FACT_INCREMENTAL_SQL = MONTHLY_MACRO_FACT_SQL

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macroseries.functions.paths import file_name_date, file_run_date, series_folder
+from macroseries.session import cut_lineage
 
 # Version order used everywhere: newest write wins, then the greater path,
 # then the greater version id, so the choice is total and repeatable.
@@ -100,18 +101,20 @@ def latest_versions(versions: DataFrame, keys: tuple[str, ...] = ("series_code",
     )
 
 
+#: Chosen versions (about 100 bytes each) that one broadcast may hold.
+BROADCAST_VERSIONS = 200_000
+
+
 def attach_content(chosen: DataFrame, snapshot_files: DataFrame) -> DataFrame:
-    """Join the object bodies of the chosen versions back by ``version_id``.
+    """The chosen versions with their object bodies, joined by ``version_id``.
 
-    The body scan is first semi-joined with the chosen ids alone (8 bytes per
-    version), which adaptive execution broadcasts whenever their measured
-    size is under the broadcast threshold; only the chosen bodies then meet
-    the chosen metadata.  Beyond the threshold the semi-join falls back to a
-    shuffle join, still moving only ids and chosen bodies into the final join.
+    The choice is stored first and counted.  While it is small enough it is
+    broadcast, so bodies are filtered where they are read and none is
+    shuffled; a larger choice is joined by a shuffle.
     """
-    ids = chosen.select(F.col("version_id").alias("_vid"))
-    bodies = snapshot_files.select(F.col("version_id").alias("_vid"), "content").join(ids, "_vid", "left_semi")
-    return chosen.join(bodies, chosen["version_id"] == bodies["_vid"], "inner").drop("_vid")
+    chosen = cut_lineage(snapshot_files.sparkSession, chosen)
+    small = chosen.count() <= BROADCAST_VERSIONS
+    return snapshot_files.select("version_id", "content").join(F.broadcast(chosen) if small else chosen, "version_id")
 
 
 def parsed_document(content: Column) -> Column:
@@ -119,6 +122,14 @@ def parsed_document(content: Column) -> Column:
     return F.try_parse_json(content)
 
 
+def is_array(content: Column) -> Column:
+    """Whether the whole body is one JSON array: the length count alone would
+    accept text after it and single quotes."""
+    alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    strict = F.from_json(content, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(F.json_array_length(content).isNotNull() & alone & strict, F.lit(False))
+
+
 def document_kind(content: Column) -> Column:
     """``empty_text``, ``not_json``, ``not_array`` or ``array``.
 
@@ -128,8 +139,8 @@ def document_kind(content: Column) -> Column:
     blank = content.isNull() | (F.trim(content, F.lit(" \t\n\r\f")) == "")
     return (
         F.when(blank, F.lit(EMPTY_TEXT))
-        .when(F.json_array_length(content).isNotNull(), F.lit(ARRAY))
-        .when(parsed_document(content).isNull(), F.lit(NOT_JSON))
+        .when(is_array(content), F.lit(ARRAY))
+        .when(parsed_document(content).isNull() | F.json_array_length(content).isNotNull(), F.lit(NOT_JSON))
         .otherwise(F.lit(NOT_ARRAY))
     )
 
@@ -149,13 +160,14 @@ def with_documents(df: DataFrame, raw: bool = False) -> DataFrame:
 
     With ``raw`` also ``elements`` (the array's elements as semi-structured
     values, for field names and JSON types) and ``valor_texts`` (each
-    element's ``valor`` as the JSON text parser prints it, which keeps a
-    number's written form, ``0.0`` stays ``0.0``).  Cleaning needs neither.
+    element's ``valor`` as written: numbers are quoted before parsing, so
+    ``5.10`` stays ``5.10``).  Cleaning needs neither.
     """
     out = df.withColumn("doc_kind", document_kind(F.col("content")))
     if raw:
         is_array = F.col("doc_kind") == ARRAY
-        texts = F.from_json(F.col("content"), "array<struct<valor:string>>")
+        quoted = F.regexp_replace("content", r'("valor"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+        texts = F.from_json(quoted, "array<struct<valor:string>>")
         out = out.withColumn("elements", F.when(is_array, document_elements(F.col("content"))))
         out = out.withColumn("valor_texts", F.when(is_array, texts))
     return out
@@ -212,11 +224,7 @@ def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
     is_number = _is_number(valor)
     value_text = F.try_variant_get(e, "$.valor", "string")
     if valor_texts is not None:
-        # The parser's plain form keeps a written trailing zero (0.0); the
-        # semi-structured value keeps a plain decimal where the parser would
-        # switch to an exponent (0.0005, not 5.0E-4).
-        parser_text = F.try_element_at(valor_texts, i + 1).getField("valor")
-        value_text = F.coalesce(F.when(is_number & ~parser_text.rlike("[eE]"), parser_text), value_text)
+        value_text = F.coalesce(F.when(is_number, F.try_element_at(valor_texts, i + 1).getField("valor")), value_text)
     return F.struct(
         i.cast("int").alias("pos"),
         F.try_variant_get(e, "$.data", "string").alias("data_raw"),

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macroseries.functions.paths import snapshot_path
+from macroseries.session import cut_lineage
 from macroseries.sources.tables import SeriesInputs
 
 DEFAULT_AS_OF = dt.date(2026, 12, 30)
@@ -79,10 +80,15 @@ def http_transport(url: str, params: dict[str, str], timeout: float) -> tuple[in
 def fetch_batches(transport: Transport, run_date: dt.date, timeout: float = 15.0, attempts: int = 3):
     """A ``mapInPandas`` function that fetches each planned request with retries."""
 
+    def response(*values) -> pd.DataFrame:
+        return pd.DataFrame([values], columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")]).astype({"http_status": "Int32"})
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
+                if not isinstance(row.endpoint, str):
+                    yield response(row.series_code, run_date, None, None, "no_endpoint", 0, "the series has no endpoint", None)
+                    continue
                 params = {PARAM_FROM: row.date_from, PARAM_TO: row.date_to}
                 status, body, error, outcome, elapsed = None, None, None, "timeout", 0
                 for _ in range(attempts):
@@ -90,14 +96,13 @@ def fetch_batches(transport: Transport, run_date: dt.date, timeout: float = 15.0
                     try:
                         status, body = transport(row.endpoint, params, timeout)
                         outcome = "ok" if 200 <= status < 300 else "http_error"
-                        error = None if outcome == "ok" else body[:2000]
+                        error = None if outcome == "ok" else body
                     except (TimeoutError, OSError) as err:
                         status, body, outcome, error = None, None, "timeout", str(err)
                     elapsed = int((dt.datetime.now() - started).total_seconds() * 1000)
                     if outcome == "ok":
                         break
-                out.append((row.series_code, run_date, row.endpoint, status, outcome, elapsed, error, body if outcome == "ok" else None))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")])
+                yield response(row.series_code, run_date, row.endpoint, status, outcome, elapsed, error, body if outcome == "ok" else None)
 
     return fetch
 
@@ -105,8 +110,7 @@ def fetch_batches(transport: Transport, run_date: dt.date, timeout: float = 15.0
 def fetch_responses(plan: DataFrame, transport: Transport, run_date: dt.date, parallelism: int | None = None) -> DataFrame:
     """Fetch every planned request on executors; one response row per series."""
     spread = plan.repartition(parallelism or plan.sparkSession.sparkContext.defaultParallelism, "series_code")
-    with_url = spread.where(F.col("endpoint").isNotNull())
-    return with_url.mapInPandas(fetch_batches(transport, run_date), RESPONSE_SCHEMA)
+    return spread.mapInPandas(fetch_batches(transport, run_date), RESPONSE_SCHEMA)
 
 
 def land_responses(responses: DataFrame, bronze_root: str) -> None:
@@ -144,10 +148,10 @@ def extract(plan: DataFrame, responses_for: Callable[[DataFrame], DataFrame], br
     """Fetch the planned requests with ``responses_for`` and land the bodies.
 
     ``responses_for`` maps the plan to response rows (``RESPONSE_SCHEMA``);
-    ``http_responses`` is the network fetch.  Returns every response with its
-    outcome, so failed requests are reported rather than silently skipped.
+    ``http_responses`` is the network fetch.  Requests are made once.  Returns
+    every response with its outcome, so failed requests can be reported.
     """
-    responses = responses_for(plan)
+    responses = cut_lineage(plan.sparkSession, responses_for(plan))
     land_responses(responses, bronze_root)
     return responses
 
@@ -162,9 +166,14 @@ def extract_to_bronze(
     transport: Transport = http_transport,
 ) -> DataFrame:
     """Plan every active series for ``as_of``, fetch it and land it under
-    ``bronze_root``; returns the landed listing."""
+    ``bronze_root``; returns the landed listing.  When a request failed, what
+    succeeded is landed and the run then fails."""
     t = SeriesInputs.load(spark, root)
-    extract(plan_requests(t.series_catalog, t.indicators, as_of), http_responses(as_of, transport), bronze_root)
+    responses = extract(plan_requests(t.series_catalog, t.indicators, as_of), http_responses(as_of, transport), bronze_root)
+    failed = responses.where(F.col("outcome") != "ok").select("series_code", "outcome")
+    if n := failed.count():
+        some = ", ".join(f"{row.series_code} ({row.outcome})" for row in failed.orderBy("series_code").limit(20).collect())
+        raise RuntimeError(f"{n} of the planned requests failed: {some}")
     return landed_listing(spark, bronze_root)
 
 

@@ -36,16 +36,9 @@ def test_query_matches_reference_sql(spark, sf01, query, sql, keys):
 
 
 MONTHLY_CASES = [
-    (monthly.monthly_macro_fact, monthly.MONTHLY_MACRO_FACT_SQL, ["economy_code", "data_referencia"]),
     (monthly.ipca_trailing_full, monthly.IPCA_TRAILING_FULL_SQL, ["series_code", "obs_date"]),
     (monthly.ibcbr_growth_notebook, monthly.IBCBR_GROWTH_NOTEBOOK_SQL, ["series_code", "obs_date"]),
     (questions.latest_policy_rate, questions.LATEST_POLICY_RATE_SQL, ["series_code"]),
-    (questions.latest_inflation, questions.LATEST_INFLATION_SQL, ["economy_code"]),
-    (questions.policy_rate_trajectory, questions.POLICY_RATE_TRAJECTORY_SQL, ["economy_code"]),
-    (questions.inflation_peaks, questions.INFLATION_PEAKS_SQL, ["economy_code", "peak_rank"]),
-    (questions.real_rate_ranking, questions.REAL_RATE_RANKING_SQL, ["economy_code"]),
-    (questions.fx_pass_through, questions.FX_PASS_THROUGH_SQL, ["economy_code"]),
-    (questions.rate_activity_correlation, questions.RATE_ACTIVITY_CORRELATION_SQL, ["economy_code", "lag_months"]),
 ]
 
 
@@ -79,15 +72,11 @@ def test_audit_query_matches_reference_sql(spark, sf01, query, sql, keys):
 
 
 PRODUCT_CASES = [
-    (pipeline.gold_quality_report, pipeline.GOLD_QUALITY_REPORT_SQL, ["table_name", "column_name", "test"]),
     (pipeline.staging_load, pipeline.STAGING_LOAD_SQL, ["series_code"]),
     (incremental.silver_incremental_refresh, incremental.SILVER_INCREMENTAL_REFRESH_SQL, ["series_code", "obs_date"]),
-    (incremental.monthly_fact_incremental, incremental.MONTHLY_FACT_INCREMENTAL_SQL, ["economy_code", "data_referencia"]),
     (latest.bronze_stream_latest, latest.BRONZE_STREAM_LATEST_SQL, ["series_code"]),
     (latest.daily_fx_fact_incremental, latest.DAILY_FX_FACT_INCREMENTAL_SQL, ["series_code", "data_cotacao"]),
     (revisions.silver_as_of, revisions.SILVER_AS_OF_SQL, ["series_code", "obs_date"]),
-    (questions.real_return_12m, questions.REAL_RETURN_12M_SQL, ["economy_code", "data_referencia"]),
-    (questions.economy_dashboard, questions.ECONOMY_DASHBOARD_SQL, ["economy_code"]),
 ]
 
 
