@@ -33,6 +33,7 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 6.0
 MIN_DEVIATION = 0.01
 SHORT_WORDS = 200
+BROADCAST_BANDS = 100_000
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
@@ -216,6 +217,9 @@ def judge(scored: DataFrame, prefix: str = "") -> DataFrame:
         .groupBy("_band_lang", "_middle")
         .agg(F.greatest(F.expr("percentile(abs(cost - _middle), 0.5, n)"), F.lit(MIN_DEVIATION)).alias("_spread"))
     )
+    # one row for each language: texts stay where they are instead of meeting by language
+    spread = stored(scored.sparkSession, spread, "language-bands")
+    spread = F.broadcast(spread) if spread.count() <= BROADCAST_BANDS else spread
     short = F.sqrt(1 + SHORT_WORDS / F.greatest(name("n_words"), F.lit(1)))
     inside = F.abs(name("log_perplexity") - F.col("_middle")) <= BAND_WIDTH * F.col("_spread") * short
     return (
