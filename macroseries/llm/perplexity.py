@@ -1,147 +1,134 @@
 """Quality rules by n-gram perplexity.
 
-Spark counts the 4-grams of character classes in every document.  From these
-counts a modified Kneser-Ney model is built and kept as sorted key arrays.
+Spark counts the ``ORDER``-grams of characters within the words of all
+documents, so the model grows with what the corpus holds.  From the counts it
+derives modified Kneser-Ney probabilities.  Each occurrence is scored by the
+counts of all others, since noise would otherwise predict itself.  While they
+are few enough, the results are scored from sorted key arrays on every
+executor, and beyond that by a join with the n-grams of the texts.
+
 Each document gets the perplexity of its whole text, and each language a band
 around its median: text below it is repetitive or templated, text above it is
 noise.  Before that, two plain rules reject very short and highly repetitive
 documents.
-
-Characters fall into 32 classes (white space, 26 letter classes, digits,
-punctuation, symbols, capitals, others), so the model has at most 32**4 keys
-however large the corpus is.  Letters beyond a to z share the 26 letter
-classes by code point, which keeps the model usable for every script.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from macroseries.llm.corpus import add_columns, slices, stored
 from macroseries.sources.tables import read_table
 
 ORDER = 4
-CLASSES = 32
+BITS = 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 6.0
 MIN_DEVIATION = 0.01
 SHORT_WORDS = 200
 BROADCAST_BANDS = 100_000
+#: N-grams whose costs one broadcast may hold (12 bytes each); beyond it they are joined.
+BROADCAST_GRAMS = 4_000_000
+#: Distinct words that a task holds at a time.
+KNOWN_WORDS = 200_000
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 
 
-def _class_table() -> np.ndarray:
-    def kind(code: int) -> int:
-        char = chr(code)
-        if char.isspace():
-            return 0
-        if char.isupper():
-            return 30
-        if char.isalpha():
-            return 1 + (code - ord("a")) % 26
-        if char.isdigit():
-            return 27
-        if char in SYMBOLS:
-            return 29
-        return 28 if code < 0x2100 else 31
+def split_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").split()
+
 
-    return np.fromiter(map(kind, range(1 << 16)), np.uint8, 1 << 16)
+def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all words in order, and how many each word has: one for
+    each character and one for its end.
 
+    A word starts after spaces.  An n-gram is a number of ``BITS`` bits a
+    character; characters beyond U+FFFF share the numbers of others."""
+    pad = b" " * (ORDER - 1)
+    points = np.frombuffer((pad + pad.join(words) + b" ").decode("utf-8").encode("utf-32-le"), np.uint32)
+    space, codes = points == 32, ((points ^ points >> BITS) & 0xFFFF).astype(np.uint64)
+    grams = np.zeros(len(codes) - ORDER + 1, np.uint64)
+    for shift in range(ORDER):
+        grams = grams << np.uint64(BITS) | codes[shift : len(grams) + shift]
+    ends = space[ORDER - 1 :]
+    kept = ~ends | ~space[ORDER - 2 : -1]
+    return grams[kept].view(np.int64), np.diff(np.flatnonzero(ends[kept]), prepend=-1)
 
-def text_codes(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 4-gram codes of all texts, one per character, and each text's
-    length.  A text starts after white space; null has no characters."""
-    parts = [np.frombuffer(f"   {text or ''}".encode("utf-32-le", "replace"), np.uint32) for text in texts]
-    lengths = np.array([len(part) - 3 for part in parts])
-    classes = table[np.minimum(np.concatenate(parts), (1 << 16) - 1)].astype(np.int32)
-    codes = classes[:-3] << 15 | classes[1:-2] << 10 | classes[2:-1] << 5 | classes[3:]
-    shift = 3 * np.arange(len(texts))  # the padding between texts starts no code of its own
-    return codes[np.arange(lengths.sum()) + np.repeat(shift, lengths)], lengths
 
+def count_grams(docs: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in all texts: ``gram``, ``n``."""
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """How often each 4-gram code occurs in all texts: ``gram``, ``n``."""
+    def total(words: Counter) -> pa.RecordBatch:
+        grams, sizes = word_grams([*words])
+        keys, at = np.unique(grams, return_inverse=True)
+        n = np.bincount(at, np.repeat(np.fromiter(words.values(), np.int64, len(words)), sizes), len(keys))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _class_table(), np.zeros(CLASSES**ORDER, np.int64)
+        words: Counter = Counter()
         for batch in slices(batches):
-            total += np.bincount(text_codes(batch.column(0).to_pylist(), table)[0], minlength=len(total))
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(total[grams])], names=["gram", "n"])
-
-    return docs.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Level:
-    """One order of the model: sorted keys with their log probabilities, and
-    sorted contexts with their log back-off weights."""
-
-    keys: np.ndarray
-    log_prob: np.ndarray
-    contexts: np.ndarray
-    log_backoff: np.ndarray
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts of counts 1, 2 and 3 or more."""
-    n = [0.0, *(float((counts == k).sum()) for k in (1, 2, 3, 4))]
-    if not n[1] or not n[2]:
-        return np.array([0.0, 0.5, 0.5, 0.5])
-    y = n[1] / (n[1] + 2 * n[2])
-    found = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] else 0.5 for k in (1, 2, 3)]
-    return np.array([0.0, *(min(max(d, 0.01), k - 0.01) for k, d in enumerate(found, 1))])
-
-
-class KneserNey:
-    """An interpolated modified Kneser-Ney model over 4-gram codes."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        keys, counts = grams[order].astype(np.int64), counts[order]
-        tables = [(keys, counts)]
-        for size in range(ORDER - 1, 0, -1):
-            keys, counts = np.unique(keys % CLASSES**size, return_counts=True)
-            tables.append((keys, counts))
-        self.levels: list[Level] = []
-        for keys, counts in reversed(tables):
-            discount = _discounts(counts)[np.minimum(counts, 3)]
-            contexts, at = np.unique(keys // CLASSES, return_inverse=True)
-            total = np.bincount(at, counts)
-            backoff = np.bincount(at, discount) / total
-            lower = np.exp(self.log_prob(keys % CLASSES ** len(self.levels), len(self.levels)))
-            self.levels.append(Level(keys, np.log((counts - discount) / total[at] + backoff[at] * lower), contexts, np.log(backoff)))
-
-    def log_prob(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural log probability of each code's last class after the others."""
-        if not order:
-            return np.full(len(codes), -np.log(CLASSES))
-        if order > len(self.levels) or not len(self.levels[order - 1].keys):
-            return np.full(len(codes), -np.log(CLASSES))
-        level = self.levels[order - 1]
-        at = np.minimum(np.searchsorted(level.keys, codes), len(level.keys) - 1)
-        out, missing = level.log_prob[at], np.flatnonzero(level.keys[at] != codes)
-        if len(missing):
-            rest = codes[missing]
-            at = np.minimum(np.searchsorted(level.contexts, rest // CLASSES), len(level.contexts) - 1)
-            known = level.contexts[at] == rest // CLASSES
-            out[missing] = np.where(known, level.log_backoff[at], 0.0) + self.log_prob(rest % CLASSES ** (order - 1), order - 1)
-        return out
-
-
-def fit_model(docs: DataFrame) -> KneserNey:
-    """The model of all texts of ``docs``; its size has a fixed bound."""
-    counts = count_ngrams(docs).toPandas()
-    return KneserNey(counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
+            for text in batch.column(0).to_pylist():
+                words.update(split_words(text))
+            if len(words) > KNOWN_WORDS:
+                yield total(words)
+                words.clear()
+        yield total(words)
+
+    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
+    """Modified Kneser-Ney discounts of counts 1, 2 and 3 or more, from how
+    many n-grams have each count."""
+    if not ones or not twos:
+        return [0.5, 0.5, 0.5]
+    n, y = [ones, twos, threes, fours], ones / (ones + 2 * twos)
+    found = [k - (k + 1) * y * n[k] / n[k - 1] if n[k - 1] else 0.5 for k in (1, 2, 3)]
+    return [min(max(d, 0.01), k - 0.01) for k, d in enumerate(found, 1)]
+
+
+def gram_costs(spark: SparkSession, counts: DataFrame) -> DataFrame:
+    """``gram`` and ``cost``, the negative log probability of its last
+    character after the others, by the counts without this one occurrence.
+
+    Shorter n-grams count the different characters found before them.  Where
+    the occurrence is the only one of its n-gram, it is left out of them too."""
+    ending = lambda size: F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
+    levels = [stored(spark, counts, "gram-counts")]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(stored(spark, levels[-1].groupBy(ending(size).alias("gram")).agg(F.count("*").alias("n")), "gram-counts"))
+
+    shorter = None
+    for size, level in enumerate(reversed(levels), 1):
+        types, total, *few = level.agg(F.count("*"), F.sum("n"), *[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+        one, two, more = discounts(*few)
+        discount: Callable[[Column], Column] = lambda n: F.when(n <= 0, 0.0).when(n == 1, one).when(n == 2, two).otherwise(more)
+        n, fewer = F.col("n"), F.col("n") - 1
+        if size == 1:
+            held, even = one * few[0] + two * few[1] + more * (types - few[0] - few[1]), 1 / max(types, 1)
+            rows = level.withColumns({"total": F.lit(total), "held": F.lit(held), "full": F.lit(even), "without": F.lit(even)})
+        else:
+            context = Window.partitionBy(F.shiftrightunsigned("gram", BITS))
+            rows = level.withColumns({"total": F.sum("n").over(context), "held": F.sum(discount(n)).over(context), "ending": ending(size - 1)})
+            rows = rows.join(shorter.withColumnRenamed("gram", "ending"), "ending")
+        others = F.col("total") - 1
+        rest = F.when(fewer == 0, F.col("without")).otherwise(F.col("full"))
+        held = F.col("held") - discount(n) + discount(fewer)
+        shorter = rows.select(
+            "gram",
+            ((n - discount(n) + F.col("held") * F.col("full")) / F.col("total")).alias("full"),
+            F.when(others == 0, rest).otherwise((fewer - discount(fewer) + held * rest) / F.greatest(others, F.lit(1))).alias("without"),
+        )
+    return stored(spark, shorter.select("gram", (-F.log("without")).alias("cost")), "gram-costs")
 
 
 def repeated_words(words: list) -> int:
@@ -172,26 +159,65 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long", "log_perplexity": "double"}
+MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long"}
+
+
+class WordCosts(dict):
+    """The summed n-gram costs of the words met so far, from sorted arrays."""
+
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self.grams, self.costs = grams, costs
+
+    def mean(self, texts: list[str | None]) -> list[float]:
+        """The mean cost of each text's n-grams, 0 for texts without words."""
+        split = [split_words(text) for text in texts]
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        if new := [*set(chain.from_iterable(split)).difference(self)]:
+            grams, sizes = word_grams(new)
+            ends = np.cumsum(sizes)
+            self.update(zip(new, np.add.reduceat(self.costs[np.searchsorted(self.grams, grams)], ends - sizes, dtype=np.float64).tolist()))
+        characters = [len(b" ".join(words).decode("utf-8")) + 1 for words in split]
+        return [sum(map(self.__getitem__, words)) / n for words, n in zip(split, characters)]
+
+
+def joined_costs(texts: DataFrame, costs: DataFrame) -> DataFrame:
+    """The mean cost of the n-grams of each text, by its ``key``: a join for
+    models that are too large for one executor.  Repeated texts change no mean."""
+
+    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for key, text in zip(*(column.to_pylist() for column in batch.columns)):
+                grams, n = np.unique(word_grams(split_words(text))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(grams), pa.string()), pa.array(grams), pa.array(n)], names=["key", "gram", "n"])
+
+    grams = texts.mapInArrow(grams_of, "key string, gram long, n long")
+    return grams.join(costs, "gram").groupBy("key").agg((F.sum(F.col("n") * F.col("cost")) / F.sum("n")).alias("cost"))
 
 
-def score(docs: DataFrame, model: KneserNey, keep: list[str], prefix: str = "") -> DataFrame:
+def score(spark: SparkSession, docs: DataFrame, keep: list[str], prefix: str = "") -> DataFrame:
     """The ``keep`` columns, the counts of ``measure`` and ``log_perplexity``,
-    the mean negative log probability per character (0 for empty texts)."""
-    found: dict[str, np.ndarray] = {}
+    the mean negative log probability per character (0 for texts without words)."""
+    costs = gram_costs(spark, count_grams(docs))
+    names = {prefix + name: kind for name, kind in MEASURES.items()}
+    measured = lambda texts: dict(zip(names, zip(*map(measure, texts))))
+    perplexity = f"{prefix}log_perplexity"
+    if costs.count() > BROADCAST_GRAMS:
+        key = f"{prefix}text_key"
+        means = joined_costs(docs.select(F.md5("text").alias("key"), "text"), costs).select(F.col("key").alias(key), F.col("cost").alias(perplexity))
+        scored = add_columns(docs.withColumn(key, F.md5("text")), measured, names, [*keep, key])
+        return scored.join(means, key, "left").drop(key).fillna(0.0, [perplexity])
+
+    found = costs.toPandas().sort_values("gram")
+    model = spark.sparkContext.broadcast((found["gram"].to_numpy(), found["cost"].to_numpy(np.float32)))
+    known: list[WordCosts] = []
 
     def compute(texts: list) -> dict:
-        if not found:
-            found["classes"] = _class_table()
-            found["cost"] = -model.log_prob(np.arange(CLASSES**ORDER)).astype(np.float32)
-        codes, lengths = text_codes(texts, found["classes"])
-        sums = np.concatenate([[0.0], np.cumsum(found["cost"][codes], dtype=np.float64)])
-        ends = np.cumsum(lengths)
-        columns = dict(zip(MEASURES, zip(*map(measure, texts))))
-        columns["log_perplexity"] = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)
-        return {prefix + name: column for name, column in columns.items()}
+        if not known:
+            known.append(WordCosts(*model.value))
+        return measured(texts) | {perplexity: known[0].mean(texts)}
 
-    return add_columns(docs, compute, {prefix + name: kind for name, kind in MEASURES.items()}, keep)
+    return add_columns(docs, compute, names | {perplexity: "double"}, keep)
 
 
 def judge(scored: DataFrame, prefix: str = "") -> DataFrame:
@@ -237,11 +263,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     alike, each for itself; an empty table gives no rows.
     """
     docs = read_table(spark, root, "documents")
-    scored = stored(spark, score(docs, fit_model(docs), ["doc_id", "lang"]), "perplexity")
+    scored = stored(spark, score(spark, docs, ["doc_id", "lang"]), "perplexity")
     return judge(scored).drop("lang")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    scored = stored(spark, score(docs, fit_model(docs), docs.columns, "_quality_"), "perplexity")
+    scored = stored(spark, score(spark, docs, docs.columns, "_quality_"), "perplexity")
     return judge(scored, "_quality_").where("_quality_kept").select(*[F.col(f"`{name}`") for name in docs.columns])

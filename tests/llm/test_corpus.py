@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,13 +137,47 @@ def test_measures_count_words_lines_and_repeats():
     assert perplexity.measure(None) == (0, 0, 0, 0, 0)
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    grams, counts = np.unique(rng.zipf(1.3, 5000) % perplexity.CLASSES**4, return_counts=True)
-    model = perplexity.KneserNey(grams, counts)
-    for context in (0, 7, 31_999):
-        codes = context * perplexity.CLASSES + np.arange(perplexity.CLASSES)
-        assert np.exp(model.log_prob(codes)).sum() == pytest.approx(1, abs=1e-6)
+def test_gram_costs_match_counts_without_the_occurrence(spark):
+    texts = ["kana lori kana mite", "lori é\U0001f600 kanalo", None, "mite mite ka"]
+    words = [word for text in texts for word in (text or "").split()]
+    grams = [f"   {word} "[i : i + 4] for word in words for i in range(len(word) + 1)]
+
+    def tables(grams):
+        levels = [Counter(grams)]
+        while len(levels) < 4:
+            levels.append(Counter(gram[1:] for gram in levels[-1]))
+        return levels[::-1]
+
+    full = tables(grams)
+    cuts = [perplexity.discounts(*[list(level.values()).count(k) for k in (1, 2, 3, 4)]) for level in full]
+
+    def probability(gram, levels):
+        """Interpolated from the shortest n-gram up, with the discounts of all counts."""
+        p = 1 / len(full[0])
+        for size, (level, cut) in enumerate(zip(levels, cuts), 1):
+            ending = gram[-size:]
+            counts = {other: n for other, n in level.items() if other[:-1] == ending[:-1]}
+            less = {other: cut[min(n, 3) - 1] for other, n in counts.items()}
+            if counts:
+                p = (counts.get(ending, 0) - less.get(ending, 0) + sum(less.values()) * p) / sum(counts.values())
+        return p
+
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = {row.gram: row.cost for row in perplexity.gram_costs(spark, perplexity.count_grams(docs)).collect()}
+    assert len(found) == len(set(grams))
+    keys = perplexity.word_grams([word.encode() for word in words])[0].tolist()
+    for at, (gram, key) in enumerate(zip(grams, keys, strict=True)):
+        assert found[key] == pytest.approx(-np.log(probability(gram, tables(grams[:at] + grams[at + 1 :]))))
+
+
+def test_large_models_are_joined_with_the_same_result(spark, root, monkeypatch):
+    rows = lambda: {row.doc_id: row for row in perplexity.quality_verdicts(spark, root).collect()}
+    few = rows()
+    monkeypatch.setattr(perplexity, "BROADCAST_GRAMS", 0)
+    many = rows()
+    assert few.keys() == many.keys()
+    for doc_id, row in few.items():
+        assert many[doc_id].log_perplexity == pytest.approx(row.log_perplexity, abs=1e-5) and many[doc_id].kept == row.kept
 
 
 def test_noise_is_outside_its_language_band(spark):
