@@ -163,41 +163,43 @@ MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup
 
 
 class WordCosts(dict):
-    """The summed n-gram costs of the words met so far, from sorted arrays."""
+    """The mean n-gram costs of the words met so far, from sorted arrays."""
 
     def __init__(self, grams: np.ndarray, costs: np.ndarray):
         self.grams, self.costs = grams, costs
 
     def mean(self, texts: list[str | None]) -> list[float]:
-        """The mean cost of each text's n-grams, 0 for texts without words."""
+        """The mean cost of each text's words, 0 for texts without words."""
         split = [split_words(text) for text in texts]
         if len(self) > KNOWN_WORDS:
             self.clear()
         if new := [*set(chain.from_iterable(split)).difference(self)]:
             grams, sizes = word_grams(new)
-            ends = np.cumsum(sizes)
-            self.update(zip(new, np.add.reduceat(self.costs[np.searchsorted(self.grams, grams)], ends - sizes, dtype=np.float64).tolist()))
-        characters = [len(b" ".join(words).decode("utf-8")) + 1 for words in split]
-        return [sum(map(self.__getitem__, words)) / n for words, n in zip(split, characters)]
+            sums = np.add.reduceat(self.costs[np.searchsorted(self.grams, grams)], np.cumsum(sizes) - sizes, dtype=np.float64)
+            self.update(zip(new, (sums / sizes).tolist()))
+        return [sum(map(self.__getitem__, words)) / max(len(words), 1) for words in split]
 
 
 def joined_costs(texts: DataFrame, costs: DataFrame) -> DataFrame:
-    """The mean cost of the n-grams of each text, by its ``key``: a join for
+    """The mean cost of the words of each text, by its ``key``: a join for
     models that are too large for one executor.  Repeated texts change no mean."""
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                grams, n = np.unique(word_grams(split_words(text))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(grams), pa.string()), pa.array(grams), pa.array(n)], names=["key", "gram", "n"])
+                grams, sizes = word_grams(split_words(text))
+                keys, at = np.unique(grams, return_inverse=True)
+                share = np.bincount(at, np.repeat(1 / sizes, sizes), len(keys))
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(keys), pa.string()), pa.array(keys), pa.array(share)], names=["key", "gram", "share"])
 
-    grams = texts.mapInArrow(grams_of, "key string, gram long, n long")
-    return grams.join(costs, "gram").groupBy("key").agg((F.sum(F.col("n") * F.col("cost")) / F.sum("n")).alias("cost"))
+    grams = texts.mapInArrow(grams_of, "key string, gram long, share double")
+    return grams.join(costs, "gram").groupBy("key").agg((F.sum(F.col("share") * F.col("cost")) / F.sum("share")).alias("cost"))
 
 
 def score(spark: SparkSession, docs: DataFrame, keep: list[str], prefix: str = "") -> DataFrame:
     """The ``keep`` columns, the counts of ``measure`` and ``log_perplexity``,
-    the mean negative log probability per character (0 for texts without words)."""
+    the negative log probability per character, averaged over the words so that
+    one long odd string weighs no more than others (0 for texts without words)."""
     costs = gram_costs(spark, count_grams(docs))
     names = {prefix + name: kind for name, kind in MEASURES.items()}
     measured = lambda texts: dict(zip(names, zip(*map(measure, texts))))
