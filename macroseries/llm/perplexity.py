@@ -190,7 +190,7 @@ def joined_costs(texts: DataFrame, costs: DataFrame) -> DataFrame:
                 grams, sizes = word_grams(split_words(text))
                 keys, at = np.unique(grams, return_inverse=True)
                 share = np.bincount(at, np.repeat(1 / sizes, sizes), len(keys))
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(keys), pa.string()), pa.array(keys), pa.array(share)], names=["key", "gram", "share"])
+                yield pa.RecordBatch.from_arrays([pa.array([key] * len(keys), pa.string()), pa.array(keys), pa.array(share, pa.float64())], names=["key", "gram", "share"])
 
     grams = texts.mapInArrow(grams_of, "key string, gram long, share double")
     return grams.join(costs, "gram").groupBy("key").agg((F.sum(F.col("share") * F.col("cost")) / F.sum("share")).alias("cost"))
