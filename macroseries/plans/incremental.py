@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macroseries.plans.clean import CHOSEN_SQL_CTES, clean_series
+from macroseries.plans.clean import CHOSEN_SQL_CTES, chosen_snapshots, clean_series
 from macroseries.plans.monthly import MONTHLY_FACT_COLUMNS, MONTHLY_FACT_SCHEMA, monthly_fact_frame, with_economy
 from macroseries.session import cut_lineage, fresh_root, path_exists
 from macroseries.sources import bronze, sinks
@@ -32,24 +32,41 @@ def changed_versions(chosen: DataFrame, recorded: DataFrame | None, keys=("serie
 
 
 class SilverIncremental:
-    """Silver kept current by recleaning only series whose chosen version changed."""
+    """Silver kept current by recleaning only series whose chosen version changed.
+
+    An empty newest array leaves a series as it was.  One whose records are all
+    invalid empties it: the series is recorded as emptied and left out of the
+    result, since writing nothing cannot replace a partition.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.silver = f"{state_root.rstrip('/')}/silver"
         self.chosen = VersionedTable(spark, f"{state_root.rstrip('/')}/chosen")
+        self.emptied = VersionedTable(spark, f"{state_root.rstrip('/')}/emptied_series")
 
     def run(self, t: SeriesInputs) -> None:
         chosen = bronze.latest_versions(bronze.catalogued_versions(t.snapshot_files, t.series_catalog))
         changed = changed_versions(chosen, self.chosen.read())
         catalog = t.series_catalog.join(changed.select("series_code"), "series_code", "left_semi")
-        sinks.write_silver(clean_series(t.snapshot_files, catalog, t.indicators), self.silver)
+        # The clean rows feed both silver and the emptied set: cut their lineage once.
+        rows = cut_lineage(self.spark, clean_series(t.snapshot_files, catalog, t.indicators))
+        sinks.write_silver(rows, self.silver)
+        filled = rows.select("series_code").distinct()
+        without_rows = chosen_snapshots(t.snapshot_files, catalog.join(filled, "series_code", "left_anti"))
+        emptied = without_rows.where(bronze.record_count(F.col("content")) > 0).select("series_code")
+        before = self.emptied.read()
+        self.emptied.commit(emptied if before is None else before.join(filled, "series_code", "left_anti").union(emptied).distinct())
         self.chosen.commit(chosen)
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.silver):
             return self.spark.createDataFrame([], "series_code string, obs_date date, value double")
-        return sinks.read_silver(self.spark, self.silver).select("series_code", "obs_date", "value")
+        silver = sinks.read_silver(self.spark, self.silver)
+        emptied = self.emptied.read()
+        if emptied is not None:
+            silver = silver.join(emptied, "series_code", "left_anti")
+        return silver.select("series_code", "obs_date", "value")
 
 
 def silver_incremental_refresh(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:

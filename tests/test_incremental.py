@@ -53,6 +53,27 @@ def test_silver_incremental_converges_to_batch(spark, scratch):
     assert os.stat(os.path.join(scratch, "state", "silver", "series_code=HOM.ipca")).st_mtime_ns == before
 
 
+def test_silver_incremental_empties_and_refills_series(spark, scratch):
+    store = Store()
+    for code, kind in [("HOM.dolar", "dolar"), ("HOM.ipca", "ipca")]:
+        store.series(code, kind)
+        store.snapshot(code, "2024-01-05", payload([("02/01/2024", "5.0")]))
+    job = incremental.SilverIncremental(spark, os.path.join(scratch, "state"))
+    # Made-up next versions: no valid value for one series, an empty array for
+    # both, then a value again.
+    waves = [
+        ([], ["HOM.dolar", "HOM.ipca"]),
+        ([("HOM.dolar", payload([("03/01/2024", "n/d")])), ("HOM.ipca", "[]")], ["HOM.ipca"]),
+        ([("HOM.dolar", "[]")], ["HOM.ipca"]),
+        ([("HOM.dolar", payload([("04/01/2024", "5.2")]))], ["HOM.dolar", "HOM.ipca"]),
+    ]
+    for day, (bodies, filled) in enumerate(waves, 8):
+        for code, body in bodies:
+            store.snapshot(code, f"2024-01-{day:02}", body)
+        job.run(SeriesInputs.load(spark, store.write(spark, os.path.join(scratch, f"t{day}"))))
+        assert [row.series_code for row in job.result().orderBy("series_code").collect()] == filled
+
+
 def test_monthly_incremental_rebuilds_changed_economies(spark, scratch):
     store = _versions()
     first = _subset(store, 4).write(spark, os.path.join(scratch, "t1"))
