@@ -93,8 +93,7 @@ def find_items(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
     items = stored(spark, prepare_items(items), "benchmark-items")
     short = sorted(row["size"] for row in items.where(F.col("size") < WINDOW).select("size").distinct().collect())
     prints = items.select("item_id", F.explode("prints").alias("hash")).distinct()
-    # full lower case may only add matches here; they are examined below
-    chosen = let(word_hashes(F.lower(F.coalesce(F.col("text"), F.lit("")))), lambda words: F.concat(F.array(F.size(words).cast("long")), fingerprints(words, short)))
+    chosen = let(word_hashes(small_letters(F.coalesce(F.col("text"), F.lit("")))), lambda words: F.concat(F.array(F.size(words).cast("long")), fingerprints(words, short)))
     rows = docs.select("doc_id", F.posexplode(chosen).alias("place", "value"))
     rows = (
         rows.withColumn("hash", F.when(F.col("place") > 0, F.col("value")))

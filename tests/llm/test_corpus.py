@@ -100,6 +100,16 @@ def test_contamination_matches_brute_force(spark, root, texts):
         assert (row.n_words, row.n_hit, row.n_items, row.items_sha256) == (len(own), len(hit), len(found), digest)
 
 
+def test_short_quotes_with_capitals_beyond_a_to_z_are_found(spark):
+    """Made-up items with such a capital in every run of five words."""
+    accented = " ".join("Élan" if i % 3 == 0 else word for i, word in enumerate(prose(700, 30).split()))
+    items = [(1, accented), (2, "ЖАР ПТИЦА ЛЕТИТ НАД ГОРОДОМ И ПОЁТ СВОЮ ДОЛГУЮ ПЕСНЮ"), (3, "ΟΔΟΣ ΦΩΣ")]
+    quotes = [" ".join(accented.split()[8:18]), items[1][1], "see ΟΔΟΣ.ΦΩΣ.a", items[1][1].lower()]
+    docs = [(i, f"{prose(i, 20)} {quote} {prose(i + 50, 20)}") for i, quote in enumerate(quotes)]
+    found = decontamination.find_items(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {row.doc_id: row.item_ids for row in found.collect()} == {0: [1], 1: [2], 2: [3], 3: []}
+
+
 def test_packing_keeps_every_token_in_order(spark, root, texts):
     from tokenizers import Tokenizer
 
