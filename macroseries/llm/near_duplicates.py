@@ -1,6 +1,6 @@
 """Near-duplicate documents by a chosen-path set similarity join.
 
-A document is the set of its runs of ``SHINGLE`` words.  Equal sets are merged
+A document is the set of its runs of a few words, ``SHINGLE`` by default.  Equal sets are merged
 first.  Each distinct set then has ``MINIMA`` minwise tokens.  In every tree
 the documents branch by one of these tokens: the node's own path decides which,
 so similar sets tend to stay together and others part.  A node with few
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ from macroseries.llm.components import components
 from macroseries.llm.corpus import add_columns, select_ids, stored
 from macroseries.sources.tables import read_table
 
-SHINGLE = 4
+SHINGLE = 5
+#: The shorter runs by which ``near_duplicate_classes`` compares.
+CLASS_SHINGLE = 4
 PERCENT = 80
 MINIMA = 128
 DEPTH = 3
@@ -62,12 +65,12 @@ class WordHashes(dict):
 KNOWN = WordHashes()
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The sorted distinct hashes of a text's runs of words; a text with fewer
+def shingles(text: str | None, shingle: int = SHINGLE) -> np.ndarray:
+    """The sorted distinct hashes of a text's runs of ``shingle`` words; a text with fewer
     words is one run, and one without words has none."""
     words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
     hashes = np.frombuffer(b"".join(map(KNOWN.__getitem__, words)), np.uint64)
-    size = min(SHINGLE, len(words))
+    size = min(shingle, len(words))
     if not size:
         return hashes
     runs = np.full(len(words) - size + 1, size, np.uint64)
@@ -95,11 +98,11 @@ def minima(runs: np.ndarray) -> np.ndarray:
     return _mixed(runs[best]).astype("<u4")
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set, ``tokens``."""
 
     def compute(texts: list) -> dict:
-        sets = [shingles(text) for text in texts]
+        sets = [shingles(text, shingle) for text in texts]
         return {
             "n_shingles": [len(runs) for runs in sets],
             "digest": [xxhash.xxh3_128_digest(runs.tobytes()) for runs in sets],
@@ -202,10 +205,10 @@ def likely_links(table: pa.Table) -> list[tuple[int, int]]:
     return found
 
 
-def confirmed_links(table: pa.Table) -> list[tuple[int, int]]:
+def confirmed_links(table: pa.Table, shingle: int = SHINGLE) -> list[tuple[int, int]]:
     """Confirmed links within a family: as few as join its linked documents."""
     ids, tokens, own = _columns(table)
-    sets = [frozenset(shingles(text).tolist()) for text in table.column("text").to_pylist()]
+    sets = [frozenset(shingles(text, shingle).tolist()) for text in table.column("text").to_pylist()]
     links, found = Links(len(ids)), []
     pairs = list(likely_pairs(tokens, own))
     if not pairs:
@@ -221,14 +224,15 @@ def confirmed_links(table: pa.Table) -> list[tuple[int, int]]:
     return found
 
 
-def link(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def link(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    confirmed links reach, for every row of ``docs``.
+    confirmed links reach, for every row of ``docs``.  Documents are compared by
+    their runs of ``shingle`` words.
 
     Null texts and texts without words are linked with nothing.  Rows that share
     an id count as one document.
     """
-    sketched = stored(spark, sketch(docs), "shingle-sketches")
+    sketched = stored(spark, sketch(docs, shingle), "shingle-sketches")
     filled = sketched.where("n_shingles > 0")
     first = stored(spark, filled.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
     sets = filled.join(first, (filled["doc_id"] == first["first"]) & (filled["digest"] == first["digest"]), "left_semi").dropDuplicates(["doc_id"])
@@ -243,7 +247,7 @@ def link(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = stored(spark, members.join(sizes, "family"), "families")
     volume = members.agg(F.sum("n_shingles")).first()[0] or 0
     texts = select_ids(docs.select("doc_id", "text"), members.select("doc_id"), "left_semi").join(members, "doc_id")
-    confirmed = compare(texts, "family", F.col("count"), 8 * volume // BLOCK_SHINGLES, confirmed_links)
+    confirmed = compare(texts, "family", F.col("count"), 8 * volume // BLOCK_SHINGLES, partial(confirmed_links, shingle=shingle))
     joined = components(spark, confirmed).select(F.col("id").alias("first"), "component")
 
     merged = first.join(joined, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
@@ -255,13 +259,13 @@ def link(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its class of near duplicates; the one with the
     smallest id of each class is kept."""
-    return link(spark, read_table(spark, root, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return link(spark, read_table(spark, root, "documents"), CLASS_SHINGLE).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-def keep_first(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document of each class.  Rows that repeat an id are
     reduced to one, too."""
-    classes = stored(spark, link(spark, docs), "near-duplicate-classes")
+    classes = stored(spark, link(spark, docs, shingle), "near-duplicate-classes")
     copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     if not classes.groupBy("doc_id").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates(["doc_id"])

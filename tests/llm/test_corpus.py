@@ -84,6 +84,17 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {row.component_id for row in rows} == {0}
 
 
+def test_copies_are_dropped_by_runs_of_five_words(spark):
+    """Three of 120 words differ: 81 % of the runs of four words are shared, but
+    only 77 % of those of five."""
+    base = [f"w{i}" for i in range(120)]
+    changed = [f"x{i}" if i in (10, 50, 90) else word for i, word in enumerate(base)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(changed))], "doc_id long, text string")
+    kept = lambda stage: sorted(row.doc_id for row in stage.collect())
+    assert kept(near_duplicates.keep_first(spark, docs, 4)) == [1]
+    assert kept(near_duplicates.keep_first(spark, docs)) == kept(corpus_pipeline.keep_first_copies(spark, docs, "")) == [1, 2]
+
+
 def test_contamination_matches_brute_force(spark, root, texts):
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     items = {row.item_id: words(row.text) for row in spark.read.parquet(f"{root}/benchmark.parquet").collect()}
