@@ -1,7 +1,7 @@
 """URL filtering with block lists as they were when a page was fetched.
 
 List entries are dated: an entry is added, removed and perhaps added again.
-Consecutive entries for one pattern become validity intervals.  Every capture
+Consecutive entries for one pattern and category become validity intervals.  Every capture
 is joined to the intervals that were open at its fetch time, so a later change
 of the list never changes the verdict on an older capture.
 """
@@ -17,7 +17,7 @@ def intervals(entries: DataFrame) -> DataFrame:
     """``pattern``, ``category``, ``since`` and ``until`` (exclusive, null while
     open) from ``pattern``, ``category``, ``action`` (``add`` or ``remove``) and
     ``listed_at``.  Of entries with the same time, a removal counts last."""
-    order = Window.partitionBy("pattern").orderBy("listed_at", "action", "category")
+    order = Window.partitionBy("pattern", "category").orderBy("listed_at", "action")
     return (
         entries.where(F.col("pattern").isNotNull() & F.col("listed_at").isNotNull())
         .select(F.lower("pattern").alias("pattern"), "category", "action", "listed_at")

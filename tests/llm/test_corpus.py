@@ -267,6 +267,14 @@ def test_urls_are_judged_by_the_list_of_their_day(spark):
     assert {row.page_id for row in rows.collect() if row.blocked} == {2, 4, 5} and rows.count() == 9
 
 
+def test_a_removal_ends_only_its_own_category(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    entries = [("bad.example", "spam", "add", day(1)), ("bad.example", "malware", "add", day(5)), ("BAD.example", "malware", "remove", day(10))]
+    captures = [(n, "http://bad.example/", day(n)) for n in (3, 7, 12)]
+    rows = url_filter.judge_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), spark.createDataFrame(entries, "pattern string, category string, action string, listed_at timestamp"))
+    assert [(row.page_id, row.blocked, row.since) for row in rows.orderBy("page_id").collect()] == [(3, True, day(1)), (7, True, day(1)), (12, True, day(1))]
+
+
 def test_pipeline_stages_take_effect(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
