@@ -3,11 +3,15 @@
 A text and each of its lines are brought to a canonical form: small letters,
 no copyright lines, one spelling of words that have several, and no
 punctuation.  The digest of the whole form is then joined to the digests of
-known licences, so a match means an equal text, not a similar one.
+known licences, so a match means an equal text, not a similar one.  The full
+texts lie in the folder ``licence_texts``, each named by its identifier.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from macroseries.sources.tables import read_table
@@ -28,7 +32,7 @@ ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software f
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Licence identifiers with full texts and usual one-line notices.
+#: Licence identifiers with short texts and usual one-line notices.
 KNOWN = [
     ("MIT", MIT_TEXT),
     ("MIT", "MIT License\n\n" + MIT_TEXT),
@@ -46,10 +50,36 @@ KNOWN = [
 ]
 
 
+#: Where the terms of a full text end; what follows tells how to apply them.
+APPENDIX = re.compile(r"^\W*(?:END OF TERMS AND CONDITIONS|ADDENDUM: How to use|EXHIBIT A\b)", re.M | re.I)
+TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
+#: Lines that name the owner, not those of a licence's terms that happen to begin alike.
+OWNER = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[ \t:]+(?!(?:notices?|holders?|owners?|ownership|laws?|licen[cs]es?|and|or|permission|on|interests?|disclaimer|treaty|if|are|is|of|in|to"
+    r"|statements?|doctrines?|line|also|the (?:software|library|program))\b)\S|\(c\)(?=[^\n]*\b(?:19|20)\d\d\b)|©|all rights reserved\W*$)[^\n]*$"
+)
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """``KNOWN`` and all full texts, with and without title and appendix."""
+    found = list(KNOWN)
+    for path in files("macroseries.llm").joinpath("licence_texts").iterdir():
+        licence, text = path.name.removesuffix(".txt").split("_")[0], path.read_text("utf-8")
+        found.append((licence, text))
+        if licence in TITLES:
+            found.append((licence, f"{TITLES[licence]}\n\n{text}"))
+        if appendix := APPENDIX.search(text):
+            found.append((licence, text[: appendix.start()]))
+            if "END OF TERMS" in appendix[0]:
+                found.append((licence, text[: appendix.end()]))
+    return found
+
+
 def canonical(text: Column) -> Column:
     """The form of a text by which licences are compared; empty if it has no
-    letters or digits outside copyright lines."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    letters or digits outside the lines that name its owner."""
+    text = F.regexp_replace(F.lower(text), OWNER, "")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, usual in EQUIVALENT.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
@@ -87,4 +117,4 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document states or consists of."""
-    return find_licences(read_table(spark, root, "documents"), known_digests(spark, KNOWN))
+    return find_licences(read_table(spark, root, "documents"), known_digests(spark, known_texts()))

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -258,6 +259,18 @@ def test_licences_match_whole_texts_and_lines(spark):
     assert [(row.licences, row.whole_text) for row in rows] == [("MIT", True), ("MIT", False), ("", False), ("", False)]
 
 
+def test_full_licence_texts_are_known_however_their_lines_break(spark):
+    docs = []
+    for licence, text in licences.known_texts():
+        owner = lambda part: re.search(r"copyright.*(\(c\)|©|yyyy|<year>)|all rights reserved", part, re.I)
+        parts = [part if owner(part) else textwrap.fill(" ".join(part.split()), 47, break_on_hyphens=False, break_long_words=False) for part in re.split(r"\n\s*\n", text)]
+        docs += [(len(docs), licence, text), (len(docs) + 1, licence, "\n\n".join(parts))]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= {licence for _, licence, _ in docs}
+    df = spark.createDataFrame(docs, "doc_id long, licence string, text string")
+    found = {row.doc_id: (row.licences, row.whole_text) for row in licences.find_licences(df, licences.known_digests(spark, licences.known_texts())).collect()}
+    assert [(doc_id, licence, found[doc_id]) for doc_id, licence, _ in docs if found[doc_id] != (licence, True)] == []
+
+
 def test_urls_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example", "spam", "add", day(5)), ("bad.example", "spam", "remove", day(10)), ("bad.example", "spam", "add", day(20)), ("ok.example/ads", "ads", "add", day(1))]
