@@ -23,14 +23,32 @@ HEX = r"[0-9a-f]{24,}"
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-#: Lowest entropy in bits of a window that counts as random, by character class.
+#: Lowest entropy in bits of a window that counts as random, by the characters of
+#: the string: about one random window in a hundred lies below it.  Letters and
+#: digits of one case may follow a prefix of words; where the letters stand in
+#: longer runs only, as in words with numbers, the limit for mixed strings holds.
 HEX_ENTROPY = 2.9
 MIXED_ENTROPY = 3.7
-#: Words, numbers, paths and hyphenated names, repeated characters, UUIDs and placeholders.
-ALLOWED = (
-    r"(?i)^(?:[a-z+/_=-]+|[0-9+/_=-]+|(?:[a-z]+|[0-9]+)(?:[/_=-]+(?:[a-z]+|[0-9]+))*[/_=-]*|(.)\1+"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$|example|placeholder|xxxxxx"
+PREFIX = "^(?!(?:[A-Za-z]{3,}+|[0-9_=-]++)+$)(?:[A-Za-z]++[_-])*"
+CLASS_ENTROPY = [
+    (r"^[0-9a-fA-F]+$", HEX_ENTROPY),
+    (r"^(?:[a-z+/_=-]+|[A-Z+/_=-]+)$", 3.2),
+    (r"^[A-Za-z+/_=-]+$", 3.55),
+    (PREFIX + r"(?:[a-z2-7]{20,}|[A-Z2-7]{20,})=*$", 3.3),
+    (PREFIX + r"(?:[a-z0-9]{20,}|[A-Z0-9]{20,})=*$", 3.4),
+]
+#: Repeated characters, numbers, UUIDs, placeholders and the alphabet.
+ALLOWED = r"(?i)^(?:[0-9+/_=-]+|(.)\1+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$|example|placeholder|xxxxxx|abcdefghijklm"
+#: Words and numbers, in paths and names too; they are allowed if the words can be read.
+WORDS = r"(?i)^(?:(?:[a-z]+|[0-9]+)(?:[+/_=-]+(?:[a-z]+|[0-9]+))*[+/_=-]*|[a-z+/_=-]+)$"
+#: Pairs of letters that are rare within words: about a third of all pairs.
+RARE_PAIR = (
+    "(?i)(?=aq|b[fghkmnqvwxz]|c[bgjqvwxz]|d[jkqxz]|f[bhjkmnpqvwxz]|g[bcdfjkqvwxyz]|h[bcdfghjkpqvxyz]|i[iwy]|j[b-df-np-tv-z]|k[bdfghjkmpqvxyz]"
+    "|l[hjqwxz]|m[cfghjkqrvwxz]|n[jqwx]|oq|p[bgjkmqvwxz]|q[a-tv-z]|r[jqx]|s[jqxz]|t[gjkqx]|u[quwy]|v[b-df-hj-npqs-z]|w[bfgjkmpqtuvwxyz]"
+    "|x[bdghjklnoqruvwz]|y[bdghjkquvwxyz]|z[cdfghjkmnpqrsvxy])"
 )
+#: A part of a string is no word if it has one such pair for so many characters.
+RARE_EVERY = 7
 FIRST_CODE, CODES = 43, 80
 MASK = "[secret]"
 
@@ -75,7 +93,7 @@ def random_part(string: Column) -> Column:
     leaves at each step, so only two counts change."""
     weight = lambda count: F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
     code = lambda characters, i: F.ascii(characters[i]) - FIRST_CODE
-    limit = F.when(string.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_ENTROPY)).otherwise(F.lit(MIXED_ENTROPY))
+    limit = F.coalesce(*[F.when(string.rlike(shape), F.lit(least)) for shape, least in CLASS_ENTROPY], F.lit(MIXED_ENTROPY))
 
     def scan(characters: Column, limit: Column) -> Column:
         def step(done: Column, i: Column) -> Column:
@@ -110,12 +128,23 @@ def random_part(string: Column) -> Column:
     return let(F.struct(F.split(string, "").alias("characters"), limit.alias("limit")), lambda given: scan(given["characters"], given["limit"]))
 
 
+def readable(string: Column) -> Column:
+    """Whether the string and each of its parts have few rare pairs of letters."""
+    parts = F.concat(F.array(string), F.split(string, "[0-9+/_=-]+"))
+    return ~F.exists(parts, lambda part: F.regexp_count(part, F.lit(RARE_PAIR)) * RARE_EVERY >= F.greatest(F.length(part), F.lit(WINDOW)))
+
+
+def harmless(string: Column) -> Column:
+    """Whether a string has a shape that is never reported."""
+    return string.rlike(ALLOWED) | (string.rlike(WORDS) & readable(string))
+
+
 def random_strings(text: Column) -> Column:
     """The spans of strings that look random and have no allowed shape."""
 
     def shrink(span: Column) -> Column:
         string = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        part = let(string, lambda value: F.when(~value.rlike(ALLOWED), random_part(value)))
+        part = let(string, lambda value: F.when(~harmless(value), random_part(value)))
         return let(part, lambda found: F.when(found.isNotNull(), _span(span["start"] + found["first"], span["start"] + found["last"], 3)))
 
     return F.filter(F.transform(matches(text, CANDIDATE, 3), shrink), lambda span: span.isNotNull())

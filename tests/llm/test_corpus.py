@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+import string
 import textwrap
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from macroseries.llm import (
@@ -242,14 +244,25 @@ def test_secret_spans_and_masks(spark):
     assert rows[0][1] == 'é😀 [secret]"; Password:x1' and rows[1][1] == SECRETS[1][0] and rows[-1][1] is None
 
 
+def test_random_strings_of_few_kinds_of_characters_are_found(spark):
+    """Made-up keys of letters only, of one case with digits and in base32."""
+    rng, small, capitals = random.Random(8), string.ascii_lowercase, string.ascii_uppercase
+    keys = [(kind, "".join(rng.choice(kind) for _ in range(24))) for kind in (small, capitals, small + capitals, small + string.digits, capitals + "234567") for _ in range(100)]
+    names = ["internationalisation-everywhere", "getConnectionPoolStatistics", "articles/2023/summer-holidays", "Rechtsschutzversicherung", "MAXIMUM_NUMBER_OF_CONNECTIONS", string.ascii_letters]
+    df = spark.createDataFrame(keys + [("names", name) for name in names], "kind string, s string")
+    found = Counter(row.kind for row in df.select("kind", F.size(secrets.random_strings(df.s)).alias("n")).collect() if row.n)
+    assert all(found[kind] >= 90 for kind, _ in keys) and not found["names"]
+
+
 def test_entropy_of_a_window_matches_its_definition(spark):
     rng = random.Random(3)
     strings = ["".join(rng.choice("abcdefghijKLMNOP0123456789"[: rng.randint(4, 26)]) for _ in range(rng.randint(20, 60))) for _ in range(60)]
     entropy = lambda part: -sum(part.count(c) / 20 * np.log2(part.count(c) / 20) for c in set(part))
     df = spark.createDataFrame([(s,) for s in strings], "s string")
-    for string, found in df.select("s", secrets.random_part(df.s)).collect():
-        limit = secrets.HEX_ENTROPY if re.fullmatch("[0-9a-fA-F]+", string) else secrets.MIXED_ENTROPY
-        hot = [i for i in range(len(string) - 19) if entropy(string[i : i + 20]) >= limit + 1e-9]
+    for text, found in df.select("s", secrets.random_part(df.s)).collect():
+        shapes = {"[0-9a-fA-F]+": 2.9, "[a-z]+|[A-Z]+": 3.2, "[a-zA-Z]+": 3.55, "[a-z2-7]+|[A-Z2-7]+": 3.3, "[a-z0-9]+|[A-Z0-9]+": 3.4, ".+": 3.7}
+        limit = next(least for shape, least in shapes.items() if re.fullmatch(shape, text))
+        hot = [i for i in range(len(text) - 19) if entropy(text[i : i + 20]) >= limit + 1e-9]
         assert (found and tuple(found)) == ((hot[0], hot[-1] + 20) if hot else None)
 
 
