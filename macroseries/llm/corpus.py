@@ -23,6 +23,22 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Rewritten:
+    """A table that a loop writes anew in every step.  What it wrote in the step
+    before is deleted once the next table is complete."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        before, self.path = self.path, fresh_root(self.spark, self.name)
+        df.write.parquet(self.path)
+        if before:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.schema(df.schema).parquet(self.path)
+
+
 def held_out(parts: int, part: int):
     """Whether a document's id falls into the fold that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
