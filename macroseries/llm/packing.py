@@ -12,12 +12,13 @@ shuffled and at most one sequence of each task is padded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,11 @@ KNOWN_WORDS = 200_000
 #: A character that is one token by itself, and a word that no text can hold.
 MARK = "~"
 END_OF_TEXT = " "
-LAST_MARK = re.compile(r"(?<=[a-z])([.,])[ \n]")
+LETTERS = "a-z\u00df-\u00f6\u00f8-\u00ff"
+LAST_MARKS = re.compile(rf"(?<=[{LETTERS}])([!-/:-@\[-`{{-~]+) ")
+#: Other marks before a space, or a full stop or comma that may belong to a run of them.
+OTHER_MARKS = re.compile(rf"[^{LETTERS}0-9 .,] |[^{LETTERS}0-9 ][.,] ")
+ONLY_LETTERS = re.compile(rf"[{LETTERS}]+")
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -48,51 +53,92 @@ PIECES_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence
 
 def plain(text: str) -> str:
     """A text with the same ids in which equal words are written alike: in small
-    letters, and with single marks after a word set apart."""
+    letters, and with the marks after a word set apart."""
     if not any(letter in text for letter in "\u0130\u03a3"):  # their small letters depend on more than the letter
         text = text.lower()
-    return LAST_MARK.sub(r" \1 ", text).replace("\n", " ")
+    text = text.replace("\n", " ")
+    if OTHER_MARKS.search(text):
+        return LAST_MARKS.sub(r" \1 ", text)
+    return text.replace(". ", " . ").replace(", ", " , ")
 
 
 class WordTokenizer:
-    """Token ids of texts by a vocabulary that never merges across spaces.
+    """Token ids of texts by a vocabulary that ignores case and never merges
+    across spaces or between letters and marks; any other raises an error.
 
     The ids of known words lie in one array.  New words are encoded many at a
-    time, with ``MARK`` between them to tell where the ids of each end."""
+    time, with ``MARK`` between them to tell where the ids of each end.  When
+    there are more than ``KNOWN_WORDS``, those met only once are forgotten, or
+    all if too many are left."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        # Words of small letters need neither the normaliser nor the split by kinds of characters.
+        steps = [{"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        letters = json.loads(vocabulary) | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        self.of_letters = Tokenizer.from_str(json.dumps(letters))
+        ids = lambda tokenizer, text: tokenizer.encode(text, add_special_tokens=False).ids
+        if not ids(self.tokenizer, "Tokens, \u00c9t\u00e9.") == ids(self.tokenizer, "tokens , \u00e9t\u00e9 .") == ids(self.of_letters, "tokens , \u00e9t\u00e9 ."):
+            raise ValueError("packing needs a vocabulary that ignores case and keeps words, marks and spaces apart")
+        (self.mark,) = ids(self.tokenizer, MARK)
         self.clear()
 
     def clear(self) -> None:
-        self.place, self.starts, self.ids = {END_OF_TEXT: 0}, np.array([0, 1]), np.array([END], "<u4")
+        self._keep({END_OF_TEXT: 0})
+        self.starts, self.ids, self.used = np.array([0, 1]), np.array([END], "<u4"), np.array([2])
+
+    def _keep(self, place: dict[str, int]) -> None:
+        """Words and their places; looking up a new word gives it the next one."""
+        self.place = defaultdict(None, place)
+        self.place.default_factory = self.place.__len__
+
+    def forget(self) -> None:
+        kept = self.used > 1
+        if 2 * np.count_nonzero(kept) > KNOWN_WORDS:
+            return self.clear()
+        lengths = np.diff(self.starts)
+        self.ids = self.ids[np.repeat(kept, lengths)]
+        self.starts = np.append(0, np.cumsum(lengths[kept]))
+        self._keep(dict(zip(compress(self.place, kept.tolist()), range(len(self.starts)))))
+        self.used = np.ones(len(self.place), np.int64)
+        self.used[0] = 2
+
+    def _encoded(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words without ``MARK``, and how many each has."""
+        texts = [f" {MARK} ".join([*words[at : at + 512], ""]) for at in range(0, len(words), 512)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in found), "<u4")
+        marks = np.flatnonzero(ids == self.mark)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
 
     def learn(self, words: list[str]) -> None:
-        plain = [word for word in words if MARK not in word]
-        texts = [f" {MARK} ".join([*plain[at : at + 512], ""]) for at in range(0, len(plain), 512)]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array([*chain.from_iterable(text.ids for text in found)], "<u4")
-        marks = np.flatnonzero(ids == self.mark)
-        ends = [self.starts[-1] + marks - np.arange(len(marks))]
-        parts = [self.ids, np.delete(ids, marks)]
-        others = [word for word in words if MARK in word]
-        for word in others:
-            parts.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4"))
-            ends.append([sum(map(len, parts))])
-        self.place.update(zip(chain(plain, others), range(len(self.place), len(self.place) + len(words))))
-        self.starts, self.ids = np.concatenate([self.starts, *ends]).astype(np.int64), np.concatenate(parts)
+        """Adds the ids of words that have got their places already."""
+        kinds = np.array([0 if ONLY_LETTERS.fullmatch(word) else 2 if MARK in word else 1 for word in words], np.int8)
+        lengths, parts = np.zeros(len(words), np.int64), []
+        for kind, tokenizer in enumerate((self.of_letters, self.tokenizer)):
+            ids, lengths[kinds == kind] = self._encoded(tokenizer, [*compress(words, (kinds == kind).tolist())])
+            parts.append(ids)
+        marked = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in compress(words, (kinds == 2).tolist())]
+        lengths[kinds == 2] = [*map(len, marked)]
+        parts.append(np.fromiter(chain.from_iterable(marked), "<u4"))
+        by_kind = np.argsort(kinds, kind="stable")
+        places = np.repeat(by_kind, lengths[by_kind])
+        self.ids = np.concatenate([self.ids, np.concatenate(parts)[np.argsort(places, kind="stable")]])
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text, then the end id; null counts as empty."""
-        split = [[*filter(None, plain(text or "").split(" ")), END_OF_TEXT] for text in texts]
-        words = set(chain.from_iterable(split))
         if len(self.place) > KNOWN_WORDS:
-            self.clear()
-        self.learn([*words.difference(self.place)])
+            self.forget()
+        split = [[*filter(None, plain(text or "").split(" ")), END_OF_TEXT] for text in texts]
+        known = len(self.place)
         place = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64)
+        self.learn([*islice(self.place, known, None)])
+        uses = np.bincount(place, minlength=len(self.place))
+        uses[:known] += self.used
+        self.used = uses
         lengths = self.starts[place + 1] - self.starts[place]
         ends = np.cumsum(lengths)
         ids = self.ids[np.arange(lengths.sum()) + np.repeat(self.starts[place] - ends + lengths, lengths)]

@@ -309,3 +309,24 @@ def test_pipeline_stages_take_effect(spark, root):
         left = {row.doc_id for row in docs.collect()}
         assert left <= before and {7, 8, 9} <= left, name
     assert not left & {30, 31, 35, 36, 40, 43}
+
+
+def test_remembered_words_give_the_tokenizers_ids(monkeypatch):
+    """Made-up strings of letters, marks and odd characters, also while words are forgotten."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
+        vocabulary = file.read()
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 300)
+    known, whole, rng = packing.WordTokenizer(vocabulary), Tokenizer.from_str(vocabulary), random.Random(3)
+    signs = list("abcdeé ñß.,  !?*'~_-19\n\t") + ["'s", "The", "İ", "Σ", "é", "̇", "漢", " ", "…", "½", "\U0001f600", ". ", ", ", "de*** ", "\x00"]
+    for _ in range(60):
+        texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(50)] + [prose(rng.random(), 30)]
+        for text, ids in zip(texts, known.encode(texts)):
+            assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, packing.END], text
+
+
+def test_packing_refuses_a_vocabulary_that_knows_capitals():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        with pytest.raises(ValueError):
+            packing.WordTokenizer(file.read())
