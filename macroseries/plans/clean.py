@@ -84,8 +84,13 @@ def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False
     record with a present but invalid date, raises; the checks sit inside the
     array expression the explode consumes, so they cannot be optimised away.
     """
-    cells = F.col("cells") if "cells" in docs.columns else bronze.cell_array(F.col("content"))
-    validated = F.transform(cells, _validated)
+    return clean_arrays(docs, keys, strict).select(*keys, F.inline("cleaned")).select(*keys, "obs_date", "value")
+
+
+def clean_arrays(docs: DataFrame, keys: tuple[str, ...], strict: bool = False) -> DataFrame:
+    """As ``clean_documents``, with one row for each document: (keys, cleaned),
+    an array of (obs_date, pos, value) in date order."""
+    validated = F.transform("cells", _validated)
     extra = [c for c in ("path", "doc_kind") if c not in keys]
     staged = docs.select(*keys, *extra, validated.alias("_v"))
     valid = F.filter("_v", lambda x: (x.getField("date_status") == OK) & (x.getField("value_status") == OK))
@@ -104,7 +109,7 @@ def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False
             .when(F.exists("_v", lambda x: x.getField("date_status") == INVALID), F.raise_error(bad_date).cast(_CLEAN_ARRAY))
             .otherwise(firsts)
         )
-    return staged.select(*keys, F.inline(firsts)).select(*keys, "obs_date", "value")
+    return staged.select(*keys, firsts.alias("cleaned"))
 
 
 def clean_series(snapshot_files: DataFrame, series_catalog: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -136,9 +141,7 @@ def bronze_records(spark: SparkSession, root: str) -> DataFrame:
     """Each series' chosen snapshot exploded into raw records in document order."""
     t = SeriesInputs.load(spark, root)
     docs = chosen_snapshots(t.snapshot_files, t.series_catalog, raw=True)
-    return bronze.explode_records(docs, SERIES).select(
-        "series_code", "pos", "data_raw", "valor_raw", "extra_fields"
-    )
+    return bronze.explode_records(docs, SERIES)
 
 
 def raw_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

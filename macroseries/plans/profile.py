@@ -46,7 +46,7 @@ def series_audit_frame(t: SeriesInputs) -> DataFrame:
     docs = docs.join(t.series_catalog.select("series_code", "indicator"), "series_code").join(
         t.indicators.select("indicator", "domain"), "indicator", "left"
     )
-    validated = F.transform(bronze.cell_array(F.col("content")), _validated)
+    validated = F.transform("cells", _validated)
     staged = docs.select("series_code", "domain", validated.alias("_v"))
     dates = F.transform(F.filter("_v", lambda r: r.getField("obs_date").isNotNull()), lambda r: r.getField("obs_date"))
     counts = staged.select(

@@ -1,9 +1,8 @@
-"""Revision history of the series across bronze versions.
+"""What changed between bronze versions of a series, and what was known at a past moment.
 
 A version is usable when its body is a JSON array with no present-but-invalid
 date.  Each usable version is cleaned alone, exactly as the cleaning job
-cleans one snapshot, keyed by (series, version), so every version's records
-spread over tasks by date rather than by series.
+cleans one snapshot.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.plans.bronze_audit import bad_date
+from macroseries.plans.bronze_audit import count_bad_dates
 from macroseries.plans.clean import SERIES, chosen_sql_ctes, clean_documents
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
@@ -23,25 +22,14 @@ VERSION = ("series_code", "version_id", "modified_at", "path")
 DEFAULT_AS_OF = dt.datetime(2024, 6, 30, 23, 59, 59, tzinfo=dt.timezone.utc)
 
 
-def with_cells(docs: DataFrame) -> DataFrame:
-    """Parse each body's record cells once, for both the usability test and cleaning."""
-    return docs.withColumn("cells", bronze.cell_array(F.col("content")))
-
-
 def is_usable() -> F.Column:
-    bad = F.size(F.filter(F.col("cells"), lambda c: bad_date(c.getField("data_raw"))))
-    return (F.col("doc_kind") == bronze.ARRAY) & (bad == 0)
+    return F.coalesce(count_bad_dates() == 0, F.lit(False))
 
 
 def usable_versions(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    """Catalogued versions whose body is an array with no invalid date, with their cells."""
-    docs = with_cells(bronze.with_documents(bronze.catalogued_bodies(snapshot_files, series_catalog)))
-    return docs.where(is_usable()).select(*VERSION, "doc_kind", "content", "cells")
-
-
-def clean_versions(docs: DataFrame, keys=VERSION) -> DataFrame:
-    """Each version cleaned alone: (keys, obs_date, value)."""
-    return clean_documents(docs, keys)
+    """Catalogued versions whose body is an array with no invalid date."""
+    docs, of_catalogue = bronze.catalogued_bodies(snapshot_files, series_catalog)
+    return of_catalogue(bronze.with_documents(docs).where(is_usable()).select(*VERSION))
 
 
 def newest_two(usable_meta: DataFrame) -> DataFrame:
@@ -59,8 +47,7 @@ def newest_two(usable_meta: DataFrame) -> DataFrame:
 
 
 def snapshot_revisions_frame(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    meta = usable_versions(snapshot_files, series_catalog).select(*VERSION)
-    pair = newest_two(meta)
+    pair = newest_two(usable_versions(snapshot_files, series_catalog))
     pair = pair.withColumn("_n", F.max("rank").over(Window.partitionBy("series_code"))).where(F.col("_n") == 2)
     docs = bronze.with_documents(bronze.attach_content(pair.select("series_code", "version_id", "path", "rank"), snapshot_files))
     cleaned = clean_documents(docs, ("series_code", "rank"))
@@ -86,32 +73,12 @@ def snapshot_revisions(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_revisions_frame(t.snapshot_files, t.series_catalog)
 
 
-def release_history_frame(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    cleaned = clean_versions(usable_versions(snapshot_files, series_catalog))
-    key = ("series_code", "obs_date")
-    order = F.struct("modified_at", "path", "version_id")
-    w = Window.partitionBy(*key).orderBy("modified_at", "path", "version_id")
-    changed = F.coalesce(F.col("value") != F.lag("value", 1).over(w), F.lit(False))
-    return cleaned.withColumn("_changed", changed).groupBy(*key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("latest_value"),
-        F.count_if("_changed").alias("revisions"),
-    )
-
-
-def release_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per observation: first published and latest value and how often it was revised."""
-    t = SeriesInputs.load(spark, root)
-    return release_history_frame(t.snapshot_files, t.series_catalog)
-
-
 def silver_as_of_frame(snapshot_files: DataFrame, series_catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Clean history as it stood at ``as_of``: only versions written by then
     exist, and a series whose chosen version is malformed yields no rows."""
     written = snapshot_files.where(F.col("modified_at") <= F.lit(as_of))
     latest = bronze.latest_versions(bronze.catalogued_versions(written, series_catalog))
-    docs = with_cells(bronze.with_documents(bronze.attach_content(latest, written)))
+    docs = bronze.with_documents(bronze.attach_content(latest, written))
     cleaned = clean_documents(docs.where(is_usable()), SERIES)
     return cleaned.select("series_code", "obs_date", "value")
 
@@ -173,19 +140,6 @@ version_clean AS (
     GROUP BY ALL
 )"""
 
-RELEASE_HISTORY_SQL = "WITH " + VERSION_SQL_CTES + """,
-ordered AS (
-    SELECT *, lag(value) OVER (PARTITION BY series_code, obs_date ORDER BY modified_at, path, version_id) AS prev,
-           row_number() OVER (PARTITION BY series_code, obs_date ORDER BY modified_at, path, version_id) AS first_rank,
-           row_number() OVER (PARTITION BY series_code, obs_date ORDER BY modified_at DESC, path DESC, version_id DESC) AS last_rank
-    FROM version_clean
-)
-SELECT series_code, obs_date, count(*) AS versions,
-       any_value(value) FILTER (WHERE first_rank = 1) AS first_value,
-       any_value(value) FILTER (WHERE last_rank = 1) AS latest_value,
-       count(*) FILTER (WHERE prev IS NOT NULL AND value <> prev) AS revisions
-FROM ordered GROUP BY series_code, obs_date"""
-
 SNAPSHOT_REVISIONS_SQL = "WITH " + VERSION_SQL_CTES + """,
 ranked AS (
     SELECT series_code, version_id,

@@ -14,6 +14,8 @@ shuffled for versions that are not used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +77,25 @@ def catalogued_versions(snapshot_files: DataFrame, series_catalog: DataFrame) ->
     return version_listing(snapshot_files).join(codes, "series_code", "left_semi")
 
 
-def catalogued_bodies(snapshot_files: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    """Every version of a catalogued series with its body, read in place.
+#: Series codes (about 20 bytes each) that one broadcast may hold.
+BROADCAST_CODES = 1_000_000
+
 
-    For jobs that touch all versions: the only join is a semi-join with the
-    catalogue's series codes (one row per series), so bodies are never
-    shuffled.
+def catalogued_bodies(snapshot_files: DataFrame, series_catalog: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Every version of a catalogued series with its body, read in place, and
+    what to apply to results by series.
+
+    For jobs that touch all versions.  While the catalogue is small enough, its
+    codes are broadcast and other folders are left out at once.  A larger one is
+    joined with the results instead, so bodies are never shuffled.
     """
-    codes = series_catalog.select("series_code")
+    codes = series_catalog.select("series_code").distinct()
     listing = snapshot_files.select(
         "version_id", "path", "modified_at", "content", series_folder(F.col("path")).alias("series_code"),
     )
-    return listing.join(codes, "series_code", "left_semi")
+    if codes.count() <= BROADCAST_CODES:
+        return listing.join(F.broadcast(codes), "series_code", "left_semi"), lambda results: results
+    return listing, lambda results: results.join(codes, "series_code", "left_semi")
 
 
 def latest_versions(versions: DataFrame, keys: tuple[str, ...] = ("series_code",)) -> DataFrame:
@@ -122,24 +131,35 @@ def parsed_document(content: Column) -> Column:
     return F.try_parse_json(content)
 
 
-def is_array(content: Column) -> Column:
-    """Whether the whole body is one JSON array: the length count alone would
-    accept text after it and single quotes."""
+#: Record cells as the JSON text parser reads them: strings unquoted, other
+#: values as JSON text.  A JSON number's text always reads as a decimal literal,
+#: so cells carry everything validation and cleaning need.
+CELLS = "array<struct<data:string,valor:string>>"
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_array(content: Column, parsed: Column) -> Column:
+    """Whether the whole body is one JSON array.  ``parsed`` is the body read as
+    ``CELLS``: null where its elements are not all objects, also there for a
+    single object, and blind to text after the array, which the length of the
+    bracketed body shows."""
     alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
-    strict = F.from_json(content, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
-    return F.coalesce(F.json_array_length(content).isNotNull() & alone & strict, F.lit(False))
+    strict = (parsed.isNotNull() & content.rlike(r"^\s*\[")) | (
+        F.json_array_length(content).isNotNull() & F.from_json(content, "array<string>", STRICT).isNotNull()
+    )
+    return F.coalesce(strict & alone, F.lit(False))
 
 
-def document_kind(content: Column) -> Column:
+def document_kind(content: Column, parsed: Column) -> Column:
     """``empty_text``, ``not_json``, ``not_array`` or ``array``.
 
-    Arrays are recognised by a streaming length count; the full parse that
-    tells broken text from a non-array value only runs for non-arrays.
+    The full parse that tells broken text from a non-array value only runs for
+    non-arrays.
     """
     blank = content.isNull() | (F.trim(content, F.lit(" \t\n\r\f")) == "")
     return (
         F.when(blank, F.lit(EMPTY_TEXT))
-        .when(is_array(content), F.lit(ARRAY))
+        .when(is_array(content, parsed), F.lit(ARRAY))
         .when(parsed_document(content).isNull() | F.json_array_length(content).isNotNull(), F.lit(NOT_JSON))
         .otherwise(F.lit(NOT_ARRAY))
     )
@@ -150,113 +170,79 @@ def record_count(content: Column) -> Column:
     return F.json_array_length(content).cast("bigint")
 
 
-def document_elements(content: Column) -> Column:
-    """The elements of a JSON array body as semi-structured values, else null."""
-    return F.try_variant_get(parsed_document(content), "$", "array<variant>")
-
-
 def with_documents(df: DataFrame, raw: bool = False) -> DataFrame:
-    """Add ``doc_kind`` from ``content``.
+    """Add ``doc_kind`` and ``cells`` from ``content``, which is parsed once for both.
 
-    With ``raw`` also ``elements`` (the array's elements as semi-structured
-    values, for field names and JSON types) and ``valor_texts`` (each
-    element's ``valor`` as written: numbers are quoted before parsing, so
-    ``5.10`` stays ``5.10``).  Cleaning needs neither.
+    ``cells`` has (pos, data_raw, valor_raw) of every element of an array body
+    and is null for any other.  With ``raw`` numbers are quoted before parsing, so
+    ``5.10`` stays ``5.10`` in the cells, and ``fields`` has each element's fields
+    by name.
     """
-    out = df.withColumn("doc_kind", document_kind(F.col("content")))
+    content, parsed = F.col("content"), F.col("_parsed")
+    out = df.withColumn("_parsed", F.from_json(content, CELLS, STRICT)).withColumn("doc_kind", document_kind(content, parsed))
+    is_array = F.col("doc_kind") == ARRAY
+    out = out.withColumn("cells", F.when(is_array, F.coalesce(cells_of(parsed), loose_cells(content)))).drop("_parsed")
     if raw:
-        is_array = F.col("doc_kind") == ARRAY
-        quoted = F.regexp_replace("content", r'("valor"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
-        texts = F.from_json(quoted, "array<struct<valor:string>>")
-        out = out.withColumn("elements", F.when(is_array, document_elements(F.col("content"))))
-        out = out.withColumn("valor_texts", F.when(is_array, texts))
+        quoted = F.regexp_replace(content, r'("(?:data|valor)"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+        written = F.coalesce(cells_of(F.from_json(quoted, CELLS, STRICT)), loose_cells(quoted))
+        out = out.withColumn("fields", F.when(is_array, record_fields(content))).withColumn("cells", F.when(is_array, written))
     return out
 
 
-# Record cells as the JSON text parser reads them: strings unquoted, other
-# values as JSON text.  A JSON number's text always reads as a decimal
-# literal, so cells carry everything validation and cleaning need.
-CELLS = "array<struct<data:string,valor:string>>"
+def record_fields(content: Column) -> Column:
+    """The fields of each array element with their values, null for elements
+    that are not objects.  Read one by one, so that a record may repeat a name."""
+    loose = F.transform(F.from_json(content, "array<variant>"), lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
+    return F.coalesce(F.from_json(content, "array<map<string,variant>>", STRICT), loose)
 
 
-def cell_array(content: Column) -> Column:
-    """(pos, data_raw, valor_raw) of every element of an array body, else null.
-
-    The streaming parse into a typed array is the fast path; a body whose
-    elements are not all objects falls back to the semi-structured parse.
-    """
-    fast = F.transform(
-        F.from_json(content, CELLS),
-        lambda c, i: F.struct(i.alias("pos"), c.getField("data").alias("data_raw"), c.getField("valor").alias("valor_raw")),
+def cells_of(parsed: Column) -> Column:
+    return F.transform(
+        parsed, lambda c, i: F.struct(i.alias("pos"), c.getField("data").alias("data_raw"), c.getField("valor").alias("valor_raw"))
     )
-    slow = F.transform(
-        document_elements(content),
+
+
+def loose_cells(content: Column) -> Column:
+    """The cells of an array whose elements are not all objects."""
+    return F.transform(
+        F.from_json(content, "array<variant>"),
         lambda e, i: F.struct(
             i.alias("pos"),
             F.try_variant_get(e, "$.data", "string").alias("data_raw"),
             F.try_variant_get(e, "$.valor", "string").alias("valor_raw"),
         ),
     )
-    return F.when(F.json_array_length(content).isNotNull(), F.coalesce(fast, slow))
 
 
 def explode_cells(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per array element: (keys, pos, data_raw, valor_raw)."""
-    rows = docs.select(*keys, F.explode(cell_array(F.col("content"))).alias("c"))
+    rows = docs.select(*keys, F.explode("cells").alias("c"))
     return rows.select(*keys, F.col("c.pos").cast("int").alias("pos"), "c.data_raw", "c.valor_raw")
 
 
-def _is_number(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).rlike(_NUMBER_TYPES), F.lit(False))
-
-
-def record(e: Column, i: Column, valor_texts: Column | None = None) -> Column:
-    """The raw record of array element ``e`` at 0-based index ``i``.
+def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per array element, in document order: (keys, pos, data_raw,
+    valor_raw, extra_fields).
 
     ``data_raw`` and ``valor_raw`` are the fields as text: strings unquoted,
-    other JSON values as written, null when absent or JSON null.
-    ``extra_fields`` counts the element's other fields.
+    other JSON values as written, null when absent or JSON null; of a repeated
+    field the last one counts.  ``extra_fields`` counts the element's other fields.
     """
-    fields = F.try_variant_get(e, "$", "map<string,variant>")
-    valor = F.try_variant_get(e, "$.valor", "variant")
-    others = F.array_except(F.map_keys(fields), F.array(F.lit("data"), F.lit("valor")))
-    extra = F.when(fields.isNotNull(), F.size(others))
-    is_number = _is_number(valor)
-    value_text = F.try_variant_get(e, "$.valor", "string")
-    if valor_texts is not None:
-        value_text = F.coalesce(F.when(is_number, F.try_element_at(valor_texts, i + 1).getField("valor")), value_text)
-    return F.struct(
-        i.cast("int").alias("pos"),
-        F.try_variant_get(e, "$.data", "string").alias("data_raw"),
-        value_text.alias("valor_raw"),
-        is_number.alias("valor_is_number"),
-        F.coalesce(extra, F.lit(0)).cast("int").alias("extra_fields"),
+    rows = docs.select(*keys, F.inline(F.arrays_zip("cells", "fields")))
+    others = F.array_except(F.map_keys("fields"), F.array(F.lit("data"), F.lit("valor")))
+    return rows.select(
+        *keys, F.col("cells.pos").cast("int").alias("pos"), "cells.data_raw", "cells.valor_raw",
+        F.when(F.col("fields").isNotNull(), F.size(others)).otherwise(0).alias("extra_fields"),
     )
 
 
-def record_array(docs: DataFrame) -> Column:
-    """The records of each document as one array column, built in place."""
-    texts = F.col("valor_texts") if "valor_texts" in docs.columns else None
-    return F.transform(F.col("elements"), lambda e, i: record(e, i, texts))
-
-
-RECORD_FIELDS = ("pos", "data_raw", "valor_raw", "valor_is_number", "extra_fields")
-
-
-def explode_records(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per array element, in document order (``pos`` is 0-based)."""
-    rows = docs.select(*keys, F.explode(record_array(docs)).alias("r"))
-    return rows.select(*keys, *[F.col(f"r.{name}").alias(name) for name in RECORD_FIELDS])
-
-
 def explode_fields(docs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per field of each array element: name, presence and JSON type class."""
-    exploded = docs.select(*keys, F.posexplode("elements").alias("pos", "e"))
-    fields = exploded.select(
-        *keys,
-        "pos",
-        F.explode(F.try_variant_get(F.col("e"), "$", "map<string,variant>")).alias("field", "v"),
-    )
+    """One row per field of each array element: name, presence and JSON type
+    class; of a repeated field the last one counts."""
+    exploded = docs.select(*keys, F.posexplode("fields").alias("pos", "f")).withColumn("entries", F.map_entries("f"))
+    later = lambda e, i: F.exists(F.slice("entries", i + 2, F.size("entries")), lambda other: other["key"] == e["key"])
+    fields = exploded.select(*keys, "pos", F.explode(F.filter("entries", lambda e, i: ~later(e, i))).alias("e"))
+    fields = fields.select(*keys, "pos", F.col("e.key").alias("field"), F.col("e.value").alias("v"))
     kind = F.schema_of_variant(F.col("v"))
     return fields.select(
         *keys,

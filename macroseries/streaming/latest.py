@@ -1,8 +1,9 @@
 """Keep derived tables current while bronze versions arrive as a stream.
 
 Bronze versions are read with the Parquet file source in arrival order and
-any batch split.  Progress is tracked by the stream checkpoint; derived state
-is committed per micro-batch into versioned tables keyed by the batch id, so
+any batch split.  Progress is tracked by the stream checkpoint.  The choice of
+versions is a streaming aggregation in Spark's own state store.  The daily fact
+commits its state per micro-batch into versioned tables keyed by the batch id, so
 a batch replayed after a failure rewrites the same version from the same
 predecessor, and no version is lost or counted twice across restarts.
 """
@@ -16,12 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, clean_documents
 from macroseries.plans.bronze_audit import count_bad_dates
 from macroseries.plans.daily import DAILY_FACT_SQL_CTES, daily_fact_frame
-from macroseries.session import fresh_root, path_exists
+from macroseries.session import cut_lineage, fresh_root, path_exists
 from macroseries.sources import bronze
 from macroseries.sources.state import VersionedTable
 from macroseries.sources.tables import read_table
 
 LATEST_COLUMNS = ("series_code", "path", "version_id", "modified_at")
+LATEST_SCHEMA = "series_code string, path string, version_id bigint, modified_at timestamp"
+INCREMENTAL_FACT_SCHEMA = (
+    "series_code string, data_cotacao date, cotacao_dolar double, variacao_percentual_diaria double, "
+    "media_movel_30d double, classificacao_mercado string, flag_estresse_cambial bigint"
+)
 INCREMENTAL_FACT_COLUMNS = (
     "series_code", "data_cotacao", "cotacao_dolar", "variacao_percentual_diaria",
     "media_movel_30d", "classificacao_mercado", "flag_estresse_cambial",
@@ -57,29 +63,33 @@ def merge_latest(previous: DataFrame | None, candidates: DataFrame) -> DataFrame
 
 
 class LatestSnapshotStream:
-    """The per-series latest-snapshot choice, kept current from a stream."""
+    """The per-series latest-snapshot choice, kept current from a stream.
+
+    The choice is a streaming aggregation: Spark keeps one row for each series
+    in its state store, which the checkpoint restores after a stop.  Every
+    micro-batch replaces the published table with the whole choice, so a batch
+    that is repeated after a failure publishes the same rows.
+    """
 
     def __init__(self, spark: SparkSession, series_catalog: DataFrame, state_root: str):
         self.spark = spark
         self.codes = series_catalog.select("series_code").distinct()
-        self.state = VersionedTable(spark, f"{state_root.rstrip('/')}/latest")
+        self.latest = f"{state_root.rstrip('/')}/latest"
         self.checkpoint = f"{state_root.rstrip('/')}/checkpoint"
 
-    def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        versions = bronze.version_listing(batch).join(self.codes, "series_code", "left_semi")
-        merged = merge_latest(self.state.read(before=batch_id), versions)
-        self.state.commit(merged, version=batch_id)
+    def _publish(self, choice: DataFrame, batch_id: int) -> None:
+        choice.select(*LATEST_COLUMNS).write.mode("overwrite").parquet(self.latest)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._batch).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        versions = bronze.version_listing(stream).join(self.codes, "series_code", "left_semi")
+        writer = bronze.latest_versions(versions).writeStream.outputMode("complete").foreachBatch(self._publish)
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
     def result(self) -> DataFrame:
-        latest = self.state.read()
-        if latest is None:
-            return self.spark.createDataFrame([], "series_code string, path string, version_id bigint, modified_at timestamp")
-        return latest.select(*LATEST_COLUMNS)
+        if not path_exists(self.spark, self.latest):
+            return self.spark.createDataFrame([], LATEST_SCHEMA)
+        return self.spark.read.schema(LATEST_SCHEMA).parquet(self.latest)
 
 
 def bronze_stream_latest(spark: SparkSession, root: str, state_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -98,7 +108,9 @@ class DailyFactStream:
     A series' fact rows are replaced whole (dynamic partition overwrite by
     series) only when its new choice is a usable non-empty array; the choice
     itself is recorded either way, so an older version arriving later never
-    replaces a newer one.
+    replaces a newer one.  An array without any valid record empties the series:
+    it is recorded and left out of the result, since writing nothing cannot
+    replace a partition.
     """
 
     def __init__(self, spark: SparkSession, series_catalog: DataFrame, state_root: str):
@@ -106,6 +118,7 @@ class DailyFactStream:
         root = state_root.rstrip("/")
         self.fx_codes = series_catalog.where(F.col("indicator") == "dolar").select("series_code").distinct()
         self.state = VersionedTable(spark, f"{root}/chosen")
+        self.emptied = VersionedTable(spark, f"{root}/emptied_series")
         self.fact = f"{root}/fact"
         self.checkpoint = f"{root}/checkpoint"
 
@@ -120,11 +133,12 @@ class DailyFactStream:
             ).drop("_prev")
         docs = bronze.with_documents(bronze.attach_content(changed, batch))
         usable = (
-            (F.col("doc_kind") == bronze.ARRAY)
-            & (bronze.record_count(F.col("content")) > 0)
-            & (count_bad_dates(F.col("content")) == 0)
+            (F.size("cells") > 0)
+            & (count_bad_dates() == 0)
         )
-        clean = clean_documents(docs.where(usable), SERIES)
+        # The clean rows feed both the fact and the emptied set: cut their lineage once.
+        docs = docs.where(usable)
+        clean = cut_lineage(self.spark, clean_documents(docs, SERIES))
         (
             daily_fact_frame(clean)
             .repartition("series_code")
@@ -133,6 +147,12 @@ class DailyFactStream:
             .partitionBy("series_code")
             .parquet(self.fact)
         )
+        filled = clean.select("series_code").distinct()
+        emptied = docs.select("series_code").join(filled, "series_code", "left_anti")
+        before = self.emptied.read(before=batch_id)
+        if before is not None:
+            emptied = before.join(filled, "series_code", "left_anti").union(emptied).distinct()
+        self.emptied.commit(emptied, version=batch_id)
         self.state.commit(merged, version=batch_id)
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -142,11 +162,11 @@ class DailyFactStream:
 
     def result(self) -> DataFrame:
         if not path_exists(self.spark, self.fact):
-            return self.spark.createDataFrame(
-                [], "series_code string, data_cotacao date, cotacao_dolar double, variacao_percentual_diaria double, "
-                "media_movel_30d double, classificacao_mercado string, flag_estresse_cambial bigint",
-            )
-        stored = self.spark.read.parquet(self.fact).withColumn("series_code", F.col("series_code").cast("string"))
+            return self.spark.createDataFrame([], INCREMENTAL_FACT_SCHEMA)
+        stored = self.spark.read.schema(INCREMENTAL_FACT_SCHEMA).parquet(self.fact)
+        emptied = self.emptied.read()
+        if emptied is not None:
+            stored = stored.join(emptied, "series_code", "left_anti")
         return stored.select(*INCREMENTAL_FACT_COLUMNS)
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from macroseries.operators.quality import TableTests, report
-from macroseries.plans import bronze_audit, profile, revisions
+from macroseries.plans import bronze_audit, clean, fetch_log, history, profile, revisions
 from tests.helpers import Store, payload, ts
 
 
@@ -73,8 +75,56 @@ def test_revisions_and_release_history(spark, scratch):
     root = store.write(spark, scratch)
     changes = {(r.obs_date, r.change, r.old_value, r.new_value) for r in revisions.snapshot_revisions(spark, root).collect()}
     assert changes == {(dt.date(2023, 12, 1), "revised", 102.0, 102.5), (dt.date(2024, 1, 1), "added", None, 103.0)}
-    history = {r.obs_date: (r.versions, r.first_value, r.latest_value, r.revisions) for r in revisions.release_history(spark, root).collect()}
-    assert history[dt.date(2023, 11, 1)] == (3, 101.0, 101.5, 1)
-    assert history[dt.date(2023, 10, 1)] == (1, 100.0, 100.0, 0)
+    releases = {r.obs_date: (r.versions, r.first_value, r.latest_value, r.revisions) for r in history.release_history(spark, root).collect()}
+    assert releases[dt.date(2023, 11, 1)] == (3, 101.0, 101.5, 1)
+    assert releases[dt.date(2023, 10, 1)] == (1, 100.0, 100.0, 0)
     as_of = revisions.silver_as_of(spark, root, dt.datetime(2024, 1, 25, tzinfo=dt.timezone.utc)).collect()
     assert as_of == []
+
+
+def test_odd_records_keep_their_series_and_digits(spark, scratch):
+    """Made-up bodies: a record that repeats a field, numbers as dates, elements
+    that are no objects."""
+    store = Store().series("A.dolar", "dolar").series("B.dolar", "dolar")
+    store.snapshot("A.dolar", "2024-01-05", '[{"data": "02/01/2024", "valor": 1, "valor": 5.10, "obs": 1}, {"data": 5.10, "valor": null}]')
+    store.snapshot("B.dolar", "2024-01-05", '[{"data": "02/01/2024", "valor": 5.10}, 3]')
+    root = store.write(spark, scratch)
+    rows = sorted(tuple(r) for r in clean.bronze_records(spark, root).collect())
+    assert rows == [("A.dolar", 0, "02/01/2024", "5.10", 1), ("A.dolar", 1, "5.10", None, 0), ("B.dolar", 0, "02/01/2024", "5.10", 0), ("B.dolar", 1, None, None, 0)]
+    profile_rows = {(r.series_code, r.field): (r.rows, r.non_null, r.json_type) for r in bronze_audit.raw_profile(spark, root).collect()}
+    assert profile_rows["A.dolar", "valor"] == (2, 1, "number") and profile_rows["A.dolar", "data"] == (2, 2, "mixed")
+
+
+def test_audit_writes_the_quarantine_list(spark, scratch):
+    store = Store().series("A.dolar", "dolar")
+    store.snapshot("A.dolar", "2024-01-05", "<html>").snapshot("A.dolar", "2024-01-06", "[]")
+    root = store.write(spark, f"{scratch}/in")
+    audit = bronze_audit.bronze_audit(spark, root, f"{scratch}/out")
+    assert sorted(r.status for r in audit.collect()) == ["not_json", "ok"]
+    assert [r.path[-15:] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["2024-01-05.json"]
+
+
+def test_landing_trace_matches_neighbours(spark, scratch):
+    store = Store()
+    day, at = dt.date(2024, 1, 5), ts("2024-01-05", 10)
+    minute = dt.timedelta(minutes=1)
+    store.attempts = [(i, "A.dolar", day, 1, at + n * minute, 60_000, 200, outcome, None, "", "") for i, n, outcome in ((1, 0, "ok"), (2, 1, "ok"), (3, 8, "timeout"), (4, 9, "ok"))]
+    for written, path in ((at + 2 * minute, None), (at + 5 * minute, None), (at + 3 * minute, "elsewhere.json")):
+        store.snapshot("A.dolar", "2024-01-05", "[]", written=written, path=path)
+    store.series("A.dolar", "dolar")
+    root = store.write(spark, scratch)
+    found = {(r.version_id, r.attempt_id): (r.status, r.write_delay_us) for r in fetch_log.landing_trace(spark, root).collect()}
+    assert found == {(None, 1): ("no_version", None), (1, 2): ("matched", 0), (2, None): ("no_request", None), (3, None): ("no_request", None), (None, 4): ("no_version", None)}
+
+
+def test_one_failed_series_fails_the_landing_day(spark, scratch):
+    store = Store().series("A.dolar", "dolar").snapshot("A.dolar", "2024-01-05", "[]")
+    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 8)]
+    rows = [("B", 0, "timeout"), ("B", 0, "http_error"), ("A", 0, "timeout"), ("A", 0, "ok"), ("C", 0, "timeout"), ("A", 1, "ok")]
+    store.attempts = [(i, code, days[d], 1, ts("2024-01-05"), 5, None, outcome, None, "", "") for i, (code, d, outcome) in enumerate(rows)]
+    status = fetch_log.landing_run_status(spark, store.write(spark, scratch))
+    assert {tuple(map(str, r)) for r in status.collect()} == {
+        ("2024-01-05", "3", "1", "2", "['B', 'C']", "False"), ("2024-01-08", "1", "1", "0", "[]", "True")}
+    fetch_log.enforce_run(status, days[1])
+    with pytest.raises(RuntimeError, match="B, C"):
+        fetch_log.enforce_run(status, days[0])

@@ -135,3 +135,23 @@ def test_monthly_incremental_drops_an_economy_that_empties(spark, scratch):
     expected = _rows(monthly.monthly_macro_fact(spark, second))
     assert {r[0] for r in expected} == {"HOM"}
     assert _rows(job.result()) == expected
+
+
+def test_daily_fact_stream_without_any_quote_is_empty(spark, scratch):
+    root = Store().series("A.dolar", "dolar").snapshot("A.dolar", "2024-01-05", "[]").write(spark, os.path.join(scratch, "t"))
+    assert latest.daily_fx_fact_incremental(spark, root, os.path.join(scratch, "state")).collect() == []
+
+
+def test_daily_fact_stream_empties_a_series_without_valid_records(spark, scratch):
+    """Made-up versions: the newest array has records, but none is valid."""
+    store = Store().series("A.dolar", "dolar").snapshot("A.dolar", "2024-01-05", payload([("02/01/2024", "5")]))
+    store.snapshot("A.dolar", "2024-01-06", payload([("02/01/2024", "n/d")]))
+    root, source = store.write(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "arrivals")
+    files, catalog = (spark.read.parquet(os.path.join(root, f"{name}.parquet")) for name in ("snapshot_files", "series_catalog"))
+    job = latest.DailyFactStream(spark, catalog, os.path.join(scratch, "state"))
+    counts = []
+    for batch in range(2):
+        _arrivals(spark, store, source, [batch], start=batch)
+        job.start(latest.version_stream(spark, source, files.schema)).awaitTermination()
+        counts.append(job.result().count())
+    assert counts == [1, 0]

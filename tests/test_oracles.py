@@ -2,7 +2,7 @@
 
 import pytest
 
-from macroseries.plans import bronze_audit, clean, daily, fetch_log, incremental, monthly, pipeline, profile, questions, revisions
+from macroseries.plans import bronze_audit, clean, daily, fetch_log, history, incremental, monthly, pipeline, profile, questions, revisions, risk
 from macroseries.streaming import latest
 from macroseries.sources import fetch
 
@@ -86,7 +86,11 @@ def test_product_matches_reference_sql(spark, sf01, query, sql, keys):
 
 
 HISTORY_CASES = [
-    (revisions.release_history, revisions.RELEASE_HISTORY_SQL, ["series_code", "obs_date"]),
+    (history.release_history, history.RELEASE_HISTORY_SQL, ["series_code", "obs_date"]),
+    (history.silver_history, history.SILVER_HISTORY_SQL, ["series_code", "obs_date", "valid_from"]),
+    (fetch_log.landing_trace, fetch_log.LANDING_TRACE_SQL, ["version_id", "attempt_id"]),
+    (risk.policy_decision_fx_response, risk.POLICY_DECISION_FX_RESPONSE_SQL, ["rate_series", "fx_series", "decision_date"]),
+    (risk.fx_value_at_risk, risk.FX_VALUE_AT_RISK_SQL, ["series_code", "obs_date"]),
     (revisions.snapshot_revisions, revisions.SNAPSHOT_REVISIONS_SQL, ["series_code", "obs_date"]),
 ]
 

@@ -3,12 +3,12 @@ JVM, and the version choice never reads object bodies."""
 
 import pytest
 
-from macroseries.plans import clean, daily, monthly, questions, revisions
+from macroseries.plans import clean, daily, history, monthly, questions
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
 KEYED = [clean.clean_all_series, daily.daily_fx_fact, monthly.monthly_macro_fact, questions.rate_activity_correlation,
-         questions.real_return_12m, revisions.release_history]
+         questions.real_return_12m, history.release_history]
 
 
 def _executed(df) -> str:
