@@ -9,6 +9,8 @@ the first valid record per date in array order is kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,26 +92,30 @@ def clean_documents(docs: DataFrame, keys: tuple[str, ...], strict: bool = False
 def clean_arrays(docs: DataFrame, keys: tuple[str, ...], strict: bool = False) -> DataFrame:
     """As ``clean_documents``, with one row for each document: (keys, cleaned),
     an array of (obs_date, pos, value) in date order."""
-    validated = F.transform("cells", _validated)
-    extra = [c for c in ("path", "doc_kind") if c not in keys]
-    staged = docs.select(*keys, *extra, validated.alias("_v"))
-    valid = F.filter("_v", lambda x: (x.getField("date_status") == OK) & (x.getField("value_status") == OK))
-    ordered = F.array_sort(F.transform(valid, lambda x: F.struct(
-        x.getField("obs_date").alias("obs_date"), x.getField("pos").alias("pos"), x.getField("value").alias("value")
-    )))
-    staged = staged.withColumn("_s", ordered)
-    firsts = F.filter(
-        "_s", lambda x, i: (i == 0) | (F.element_at(F.col("_s"), i).getField("obs_date") != x.getField("obs_date"))
-    )
+    def firsts(found: Column) -> Column:
+        """The first valid record of each date, in date order."""
+        valid = F.filter(found, lambda x: (x["date_status"] == OK) & (x["value_status"] == OK))
+        fields = F.transform(valid, lambda x: F.struct(*[x[name].alias(name) for name in ("obs_date", "pos", "value")]))
+        return computed_once(
+            F.array_sort(fields), lambda s: F.filter(s, lambda x, i: (i == 0) | (F.get(s, i - 1)["obs_date"] != x["obs_date"]))
+        )
+
+    def checked(found: Column) -> Column:
+        bad_date = F.concat(F.lit("invalid observation date in chosen snapshot: "), F.col("path"))
+        invalid = F.exists(found, lambda x: x["date_status"] == INVALID)
+        return F.when(invalid, F.raise_error(bad_date).cast(_CLEAN_ARRAY)).otherwise(firsts(found))
+
+    cleaned = computed_once(F.transform("cells", _validated), checked if strict else firsts)
     if strict:
         not_array = F.concat(F.lit("chosen snapshot is not a JSON array: "), F.col("path"))
-        bad_date = F.concat(F.lit("invalid observation date in chosen snapshot: "), F.col("path"))
-        firsts = (
-            F.when(F.col("doc_kind") != bronze.ARRAY, F.raise_error(not_array).cast(_CLEAN_ARRAY))
-            .when(F.exists("_v", lambda x: x.getField("date_status") == INVALID), F.raise_error(bad_date).cast(_CLEAN_ARRAY))
-            .otherwise(firsts)
-        )
-    return staged.select(*keys, firsts.alias("cleaned"))
+        cleaned = F.when(F.col("doc_kind") != bronze.ARRAY, F.raise_error(not_array).cast(_CLEAN_ARRAY)).otherwise(cleaned)
+    return docs.select(*keys, cleaned.alias("cleaned"))
+
+
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, bound as a variable: a column that a lambda refers
+    to may be computed anew for every element."""
+    return F.transform(F.array(value), body)[0]
 
 
 def clean_series(snapshot_files: DataFrame, series_catalog: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -1,22 +1,20 @@
 """One-step forecasts of monthly inflation, tested on the past as they go.
 
-Several simple predictors compete: the last value and means of the latest
-values.  For every month, the one with the smallest mean error over the earlier
-months of that economy is used.  All windows end before the month that is
-forecast, so a forecast never sees it or anything later, and the coming month is
-forecast exactly as the past ones were.
+A forecast is the mean of three simple ones: the last value, the economy's mean
+over its latest two years, and its mean in the same calendar month of earlier
+years.  Their errors partly cancel out, and nothing has to be fitted.  All
+windows end before the month that is forecast, so a forecast never sees it or
+anything later, and the coming month is forecast exactly as the past ones were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.plans.monthly import ECONOMY, monthly_macro_fact
 
-#: Latest values whose mean predicts the next; 1 is the last value itself.
-SPANS = (1, 3, 6, 12, 24)
-DEFAULT_SPAN = 12
+LEVEL_MONTHS = 24
 MIN_HISTORY = 24
 TESTED_MONTHS = 12
 
@@ -25,22 +23,23 @@ def forecast_frame(fact: DataFrame) -> DataFrame:
     """Forecasts of the latest ``TESTED_MONTHS`` published months and the coming
     one; months with fewer than ``MIN_HISTORY`` before them give no row."""
     published = fact.where("ipca_mensal IS NOT NULL").groupBy(*ECONOMY, "data_referencia").agg(F.max("ipca_mensal").alias("actual"))
-    coming = published.groupBy(*ECONOMY).agg(F.add_months(F.max("data_referencia"), 1).alias("data_referencia")).withColumn("actual", F.lit(None).cast("double"))
-    months = published.unionByName(coming)
+    coming = published.groupBy(*ECONOMY).agg(F.add_months(F.max("data_referencia"), 1).alias("data_referencia"))
+    months = published.unionByName(coming.withColumn("actual", F.lit(None).cast("double")))
 
     order = Window.partitionBy(*ECONOMY).orderBy("data_referencia")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    mean: dict[int, Column] = {span: F.avg("actual").over(order.rowsBetween(-span, -1)) for span in SPANS}
-    rows = months.withColumns({f"mean_{span}": mean[span] for span in SPANS} | {"n_before": F.count("actual").over(before)})
-    tested = F.col("n_before") >= DEFAULT_SPAN
-    rows = rows.withColumns({f"error_{span}": F.avg(F.when(tested, F.abs(F.col(f"mean_{span}") - F.col("actual")))).over(before) for span in SPANS})
-    ranked = F.array_min(F.array(*[
-        F.struct(F.coalesce(f"error_{span}", F.lit(0.0 if span == DEFAULT_SPAN else 1.0)).alias("error"), F.col(f"mean_{span}").alias("forecast"))
-        for span in SPANS
-    ]))
-    latest = F.row_number().over(Window.partitionBy(*ECONOMY).orderBy(F.desc("data_referencia")))
-    rows = rows.withColumn("latest", latest).where((F.col("latest") <= TESTED_MONTHS + 1) & (F.col("n_before") >= MIN_HISTORY))
-    return rows.select(*ECONOMY, "data_referencia", F.col("mean_1").alias("last_value"), "actual", ranked["forecast"].alias("forecast"))
+    same_month = Window.partitionBy(*ECONOMY, F.month("data_referencia")).orderBy("data_referencia")
+    earlier = (Window.unboundedPreceding, -1)
+    rows = months.select(
+        *ECONOMY, "data_referencia", "actual",
+        F.lag("actual").over(order).alias("last_value"),
+        F.avg("actual").over(order.rowsBetween(-LEVEL_MONTHS, -1)).alias("level"),
+        F.avg("actual").over(same_month.rowsBetween(*earlier)).alias("season"),
+        F.count("actual").over(order.rowsBetween(*earlier)).alias("n_before"),
+        F.row_number().over(Window.partitionBy(*ECONOMY).orderBy(F.desc("data_referencia"))).alias("latest"),
+    )
+    rows = rows.where((F.col("latest") <= TESTED_MONTHS + 1) & (F.col("n_before") >= MIN_HISTORY))
+    blend = (F.col("last_value") + F.col("level") + F.coalesce("season", "level")) / 3
+    return rows.select(*ECONOMY, "data_referencia", "last_value", "actual", blend.alias("forecast"))
 
 
 def inflation_forecast(spark: SparkSession, root: str) -> DataFrame:
