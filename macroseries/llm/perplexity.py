@@ -1,16 +1,22 @@
 """Quality rules by n-gram perplexity.
 
-Spark counts the ``ORDER``-grams of characters within the words of all
-documents, so the model grows with what the corpus holds.  From the counts it
-derives modified Kneser-Ney probabilities.  Each occurrence is scored by the
-counts of all others, since noise would otherwise predict itself.  While they
-are few enough, the results are scored from sorted key arrays on every
+Two models see different faults.  The spelling model counts the
+``ORDER``-grams of characters within words, so it finds text that is not made of
+the language's words.  The order model counts n-grams of words across word
+boundaries, with rare words merged by their form, so it finds words that do not
+follow one another as in running text.
+
+Spark counts both over all documents, each distinct text once, so the models
+grow with what the corpus holds and copies do not predict each other.  From the
+counts it derives modified Kneser-Ney probabilities.  Each occurrence is scored
+by the counts of all others, since noise would otherwise predict itself.  While
+they are few enough, the results are scored from sorted key arrays on every
 executor, and beyond that by a join with the n-grams of the texts.
 
-Each document gets the perplexity of its whole text, and each language a band
-around its median: text below it is repetitive or templated, text above it is
-noise.  Before that, two plain rules reject very short and highly repetitive
-documents.
+Each document gets both perplexities of its whole text, and each language a band
+around the median of each: text below it is repetitive or templated, text above
+it is noise.  Before that, two plain rules reject very short and highly
+repetitive documents.
 """
 
 from __future__ import annotations
@@ -18,19 +24,25 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from macroseries.llm.corpus import add_columns, slices, stored
+from macroseries.llm.corpus import add_columns, select_ids, slices, stored
 from macroseries.sources.tables import read_table
 
 ORDER = 4
+#: Words in an n-gram of the order model.
+WORD_ORDER = 2
+#: Longer words are known to the order model by their last letters.
+WHOLE_LETTERS = 4
+ENDING_LETTERS = 2
 BITS = 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-BAND_WIDTH = 6.0
+BAND_WIDTH = 7.0
 MIN_DEVIATION = 0.01
 SHORT_WORDS = 200
 BROADCAST_BANDS = 100_000
@@ -38,9 +50,14 @@ BROADCAST_BANDS = 100_000
 BROADCAST_GRAMS = 4_000_000
 #: Distinct words that a task holds at a time.
 KNOWN_WORDS = 200_000
+#: N-grams of words that a task counts at a time (8 bytes each).
+GRAMS_AT_ONCE = 4_000_000
+#: Repeated texts whose digests one broadcast may hold (about 60 MB); beyond it they are joined.
+BROADCAST_TEXTS = 1_000_000
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
+MARKS = ".,;:!?\"'()[]{}<>«»“”„‘’…-–—#*$%&|"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -64,8 +81,70 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[kept].view(np.int64), np.diff(np.flatnonzero(ends[kept]), prepend=-1)
 
 
+class WordForms(dict):
+    """The number by which the order model knows each word met so far.
+
+    Short words, among them the ones that carry a sentence, keep their letters.
+    Longer ones share the number of all words with their ending.  A capital and
+    marks at the edges are part of the form; all digits are alike."""
+
+    def __missing__(self, word: bytes) -> int:
+        text = word.decode("utf-8")
+        core = text.strip(MARKS)
+        at = text.find(core) if core else len(text)
+        letters = core.lower() if len(core) <= WHOLE_LETTERS else "-" + core[-ENDING_LETTERS:].lower()
+        letters = "".join("0" if letter.isdigit() else letter for letter in letters)
+        form = f"{text[:at][:2]} {letters} {core[:1].isupper():d} {text[at + len(core):][:2]}"
+        self[word] = number = 1 + crc32(form.encode("utf-8", "replace")) % ((1 << BITS) - 1)
+        return number
+
+    def grams(self, words: list[bytes]) -> np.ndarray:
+        """The n-gram that ends with each word; before the first word stand zeros."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        numbers = np.zeros(len(words) + WORD_ORDER - 1, np.int64)
+        numbers[WORD_ORDER - 1 :] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        grams = np.zeros(len(words), np.int64)
+        for shift in range(WORD_ORDER):
+            grams = grams << BITS | numbers[shift : len(words) + shift]
+        return grams
+
+
+def distinct_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose text a smaller id has too.  Only ids and
+    digests are shuffled while such copies are few."""
+    texts = docs.select("doc_id", F.md5("text").alias("digest")).where("digest is not null and doc_id is not null")
+    # the digests of unrepeated texts end here, so a large group meets only as partial results
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    first = stored(spark, first, "repeated-texts")
+    first = F.broadcast(first) if first.count() <= BROADCAST_TEXTS else first
+    return select_ids(docs, stored(spark, texts.join(first, "digest").where("doc_id > first").select("doc_id").distinct(), "copies"), "left_anti")
+
+
+def count_word_grams(docs: DataFrame) -> DataFrame:
+    """How often each n-gram of words occurs in all texts: ``gram``, ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forms, waiting, size = WordForms(), [], 0
+
+        def total() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([*waiting, np.zeros(0, np.int64)]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["gram", "n"])
+
+        for batch in slices(batches):
+            for text in batch.column(0).to_pylist():
+                waiting.append(forms.grams(split_words(text)))
+                size += len(waiting[-1])
+                if size > GRAMS_AT_ONCE:
+                    yield total()
+                    waiting, size = [], 0
+        yield total()
+
+    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each n-gram occurs in all texts: ``gram``, ``n``."""
+    """How often each n-gram of characters occurs in all texts: ``gram``, ``n``."""
 
     def total(words: Counter) -> pa.RecordBatch:
         grams, sizes = word_grams([*words])
@@ -96,15 +175,15 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
     return [min(max(d, 0.01), k - 0.01) for k, d in enumerate(found, 1)]
 
 
-def gram_costs(spark: SparkSession, counts: DataFrame) -> DataFrame:
+def gram_costs(spark: SparkSession, counts: DataFrame, order: int = ORDER) -> DataFrame:
     """``gram`` and ``cost``, the negative log probability of its last
-    character after the others, by the counts without this one occurrence.
+    character or word after the others, by the counts without this one occurrence.
 
     Shorter n-grams count the different characters found before them.  Where
     the occurrence is the only one of its n-gram, it is left out of them too."""
     ending = lambda size: F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
     levels = [stored(spark, counts, "gram-counts")]
-    for size in range(ORDER - 1, 0, -1):
+    for size in range(order - 1, 0, -1):
         levels.append(stored(spark, levels[-1].groupBy(ending(size).alias("gram")).agg(F.count("*").alias("n")), "gram-counts"))
 
     shorter = None
@@ -180,82 +259,114 @@ class WordCosts(dict):
         return [sum(map(self.__getitem__, words)) / max(len(words), 1) for words in split]
 
 
-def joined_costs(texts: DataFrame, costs: DataFrame) -> DataFrame:
-    """The mean cost of the words of each text, by its ``key``: a join for
+def spelling_shares(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of characters in a text and their weight: each word counts alike."""
+    grams, sizes = word_grams(words)
+    return grams, np.repeat(1 / sizes, sizes)
+
+
+def order_shares(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of words in a text, which all weigh the same."""
+    return WordForms().grams(words), np.ones(len(words))
+
+
+def joined_costs(texts: DataFrame, costs: DataFrame, shares: Callable = spelling_shares) -> DataFrame:
+    """The mean cost of the n-grams of each text, by its ``key``: a join for
     models that are too large for one executor.  Repeated texts change no mean."""
 
     def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                grams, sizes = word_grams(split_words(text))
-                keys, at = np.unique(grams, return_inverse=True)
-                share = np.bincount(at, np.repeat(1 / sizes, sizes), len(keys))
-                yield pa.RecordBatch.from_arrays([pa.array([key] * len(keys), pa.string()), pa.array(keys), pa.array(share, pa.float64())], names=["key", "gram", "share"])
+                if words := split_words(text):
+                    grams, weights = shares(words)
+                    keys, at = np.unique(grams, return_inverse=True)
+                    share = np.bincount(at, weights, len(keys))
+                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(keys), pa.string()), pa.array(keys), pa.array(share, pa.float64())], names=["key", "gram", "share"])
 
     grams = texts.mapInArrow(grams_of, "key string, gram long, share double")
     return grams.join(costs, "gram").groupBy("key").agg((F.sum(F.col("share") * F.col("cost")) / F.sum("share")).alias("cost"))
 
 
+PERPLEXITIES = {"log_perplexity": spelling_shares, "order_log_perplexity": order_shares}
+
+
 def score(spark: SparkSession, docs: DataFrame, keep: list[str], prefix: str = "") -> DataFrame:
-    """The ``keep`` columns, the counts of ``measure`` and ``log_perplexity``,
-    the negative log probability per character, averaged over the words so that
-    one long odd string weighs no more than others (0 for texts without words)."""
-    costs = gram_costs(spark, count_grams(docs))
-    names = {prefix + name: kind for name, kind in MEASURES.items()}
-    measured = lambda texts: dict(zip(names, zip(*map(measure, texts))))
-    perplexity = f"{prefix}log_perplexity"
-    if costs.count() > BROADCAST_GRAMS:
-        key = f"{prefix}text_key"
-        means = joined_costs(docs.select(F.md5("text").alias("key"), "text"), costs).select(F.col("key").alias(key), F.col("cost").alias(perplexity))
-        scored = add_columns(docs.withColumn(key, F.md5("text")), measured, names, [*keep, key])
-        return scored.join(means, key, "left").drop(key).fillna(0.0, [perplexity])
-
-    found = costs.toPandas().sort_values("gram")
-    model = spark.sparkContext.broadcast((found["gram"].to_numpy(), found["cost"].to_numpy(np.float32)))
-    known: list[WordCosts] = []
+    """The ``keep`` columns, the counts of ``measure`` and two perplexities.
+
+    ``log_perplexity`` is the negative log probability per character, averaged
+    over the words so that one long odd string weighs no more than others;
+    ``order_log_perplexity`` is that of each word's form after the word before.
+    Both are 0 for texts without words."""
+    texts = distinct_texts(spark, docs)
+    models = {"log_perplexity": gram_costs(spark, count_grams(texts)), "order_log_perplexity": gram_costs(spark, count_word_grams(texts), WORD_ORDER)}
+    joined = [name for name, costs in models.items() if costs.count() > BROADCAST_GRAMS]
+    arrays = {}
+    for name in models.keys() - joined:
+        found = models[name].toPandas().sort_values("gram")
+        arrays[name] = spark.sparkContext.broadcast((found["gram"].to_numpy(), found["cost"].to_numpy(np.float32)))
+    names = {prefix + name: kind for name, kind in MEASURES.items()} | {prefix + name: "double" for name in arrays}
+    known: dict = {}
 
     def compute(texts: list) -> dict:
-        if not known:
-            known.append(WordCosts(*model.value))
-        return measured(texts) | {perplexity: known[0].mean(texts)}
-
-    return add_columns(docs, compute, names | {perplexity: "double"}, keep)
+        columns = dict(zip([prefix + name for name in MEASURES], zip(*map(measure, texts))))
+        if "log_perplexity" in arrays:
+            if "spelling" not in known:
+                known["spelling"] = WordCosts(*arrays["log_perplexity"].value)
+            columns[f"{prefix}log_perplexity"] = known["spelling"].mean(texts)
+        if "order_log_perplexity" in arrays:
+            keys, costs = arrays["order_log_perplexity"].value
+            forms = known.setdefault("forms", WordForms())
+            grams = (forms.grams(split_words(text)) for text in texts)
+            columns[f"{prefix}order_log_perplexity"] = [float(costs[np.searchsorted(keys, found)].mean(dtype=np.float64)) if len(found) else 0.0 for found in grams]
+        return columns
+
+    if not joined:
+        return add_columns(docs, compute, names, keep)
+    key = f"{prefix}text_key"
+    scored = add_columns(docs.withColumn(key, F.md5("text")), compute, names, [*keep, key])
+    for name in joined:
+        means = joined_costs(docs.select(F.md5("text").alias("key"), "text"), models[name], PERPLEXITIES[name])
+        scored = scored.join(means.select(F.col("key").alias(key), F.col("cost").alias(prefix + name)), key, "left")
+    return scored.drop(key).fillna(0.0, [prefix + name for name in joined])
+
+
+def bands(passed: DataFrame, language: Column, cost: Column, sizes: list[Column]) -> DataFrame:
+    """The median and the median absolute deviation of each language's costs.
+
+    Rows alike in language, cost and ``sizes`` are copies of one text and count
+    once, so a text that fills most of a language doesn't narrow its band to itself."""
+    texts = passed.select(language.alias("_band_lang"), F.round(cost, 6).alias("cost"), *[size.alias(f"size{i}") for i, size in enumerate(sizes)]).distinct()
+    steps = texts.groupBy("_band_lang", F.round("cost", 3).alias("cost")).agg(F.count("*").alias("n"))
+    middle = steps.groupBy("_band_lang").agg(F.expr("percentile(cost, 0.5, n)").alias("_middle"))
+    return (
+        steps.join(middle, "_band_lang")
+        .groupBy("_band_lang", "_middle")
+        .agg(F.greatest(F.expr("percentile(abs(cost - _middle), 0.5, n)"), F.lit(MIN_DEVIATION)).alias("_spread"))
+    )
 
 
 def judge(scored: DataFrame, prefix: str = "") -> DataFrame:
     """Adds ``base_failed`` and ``kept`` to scored documents.
 
-    A language's band is its median log perplexity plus and minus
+    A language's band is the median of a log perplexity plus and minus
     ``BAND_WIDTH`` median absolute deviations of the documents that pass the
-    plain rules; it widens for short texts, whose mean varies more.  Rows
-    without a language share a band of their own.
+    plain rules; it widens for short texts, whose mean varies more.  A document
+    is kept if it lies within the bands of both perplexities.  Rows without a
+    language share bands of their own.
     """
     name = lambda column: F.col(f"`{prefix}{column}`")
     language = F.coalesce(F.col("lang"), F.lit(""))
     failed = (name("n_words") < MIN_WORDS) | (100 * name("n_repeat_words") > MAX_REPEATED_PERCENT * name("n_words"))
     scored = scored.withColumn(f"{prefix}base_failed", failed)
-    steps = (
-        scored.where(~failed)
-        .groupBy(language.alias("_band_lang"), F.round(name("log_perplexity"), 3).alias("cost"))
-        .agg(F.count("*").alias("n"))
-    )
-    middle = steps.groupBy("_band_lang").agg(F.expr("percentile(cost, 0.5, n)").alias("_middle"))
-    spread = (
-        steps.join(middle, "_band_lang")
-        .groupBy("_band_lang", "_middle")
-        .agg(F.greatest(F.expr("percentile(abs(cost - _middle), 0.5, n)"), F.lit(MIN_DEVIATION)).alias("_spread"))
-    )
-    # one row for each language: texts stay where they are instead of meeting by language
-    spread = stored(scored.sparkSession, spread, "language-bands")
-    spread = F.broadcast(spread) if spread.count() <= BROADCAST_BANDS else spread
+    passed, judged = scored.where(~failed), scored.withColumns({"_band_lang": language, f"{prefix}kept": ~failed})
     short = F.sqrt(1 + SHORT_WORDS / F.greatest(name("n_words"), F.lit(1)))
-    inside = F.abs(name("log_perplexity") - F.col("_middle")) <= BAND_WIDTH * F.col("_spread") * short
-    return (
-        scored.withColumn("_band_lang", language)
-        .join(spread, "_band_lang", "left")
-        .withColumn(f"{prefix}kept", ~F.col(f"`{prefix}base_failed`") & F.coalesce(inside, F.lit(True)))
-        .drop("_band_lang", "_middle", "_spread")
-    )
+    for perplexity in PERPLEXITIES:
+        # one row for each language: texts stay where they are instead of meeting by language
+        found = stored(scored.sparkSession, bands(passed, language, name(perplexity), [name("n_words"), name("word_chars")]), "language-bands")
+        found = F.broadcast(found) if found.count() <= BROADCAST_BANDS else found
+        inside = F.abs(name(perplexity) - F.col("_middle")) <= BAND_WIDTH * F.col("_spread") * short
+        judged = judged.join(found, "_band_lang", "left").withColumn(f"{prefix}kept", name("kept") & F.coalesce(inside, F.lit(True))).drop("_middle", "_spread")
+    return judged.drop("_band_lang")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -211,6 +211,37 @@ def test_noise_is_outside_its_language_band(spark):
     assert {row.doc_id for row in perplexity.keep_good(spark, docs).collect()} == set(range(60))
 
 
+def test_shuffled_text_and_copied_noise_are_rejected(spark):
+    """A made-up language in which each word has eight usual successors."""
+    rng = random.Random(11)
+    words = sorted({"".join(rng.choice("aeioklmnrst") for _ in range(rng.randint(2, 4))) for _ in range(80)})
+    after = {word: rng.sample(words, 8) for word in words}
+
+    def text(size):
+        found = [rng.choice(words)]
+        while len(found) < size:
+            found.append(rng.choice(after[found[-1]]))
+        return found
+
+    clean = [text(300) for _ in range(80)]
+    shuffled = [rng.sample(found, len(found)) for found in clean[:5]]
+    noise = ["".join(rng.choice("qxzwjk") for _ in range(5)) for _ in range(200)]
+    rows = [(i, " ".join(found), "aa") for i, found in enumerate([*clean, *[clean[7]] * 150, *shuffled, *[noise] * 20])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row.doc_id for row in perplexity.keep_good(spark, docs).collect()} == set(range(230))
+
+
+def test_order_model_counts_pairs_of_word_forms(spark):
+    forms = perplexity.WordForms()
+    assert forms[b"walking"] == forms[b"talking"] != forms[b"Talking"] != forms[b"talking."]
+    assert forms[b"the"] != forms[b"tho"] and forms[b"12"] == forms[b"57"] and forms[b"|"] != forms[b"#"]
+    docs = spark.createDataFrame([("the man the man",), ("man",), (None,), ("",)], "text string")
+    the, man = forms[b"the"], forms[b"man"]
+    pair = lambda first, second: first << perplexity.BITS | second
+    found = {row.gram: row.n for row in perplexity.count_word_grams(docs).collect()}
+    assert found == {pair(0, the): 1, pair(the, man): 2, pair(man, the): 1, pair(0, man): 1}
+
+
 def test_held_out_language_quality_and_mixture(spark, data_dir):
     sample = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{sample}/documents.parquet")
