@@ -36,9 +36,8 @@ from macroseries.sources.tables import read_table
 ORDER = 4
 #: Words in an n-gram of the order model.
 WORD_ORDER = 2
-#: Longer words are known to the order model by their last letters.
-WHOLE_LETTERS = 4
-ENDING_LETTERS = 2
+#: Longer words are known to the order model by their last letter.
+WHOLE_LETTERS = 3
 BITS = 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -86,15 +85,15 @@ class WordForms(dict):
 
     Short words, among them the ones that carry a sentence, keep their letters.
     Longer ones share the number of all words with their ending.  A capital and
-    marks at the edges are part of the form; all digits are alike."""
+    a mark at either edge are part of the form; all digits are alike."""
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8")
         core = text.strip(MARKS)
         at = text.find(core) if core else len(text)
-        letters = core.lower() if len(core) <= WHOLE_LETTERS else "-" + core[-ENDING_LETTERS:].lower()
+        letters = core.lower() if len(core) <= WHOLE_LETTERS else "-" + core[-1:].lower()
         letters = "".join("0" if letter.isdigit() else letter for letter in letters)
-        form = f"{text[:at][:2]} {letters} {core[:1].isupper():d} {text[at + len(core):][:2]}"
+        form = f"{text[:at][:1]} {letters} {core[:1].isupper():d} {text[at + len(core):][:1]}"
         self[word] = number = 1 + crc32(form.encode("utf-8", "replace")) % ((1 << BITS) - 1)
         return number
 
@@ -302,8 +301,9 @@ def score(spark: SparkSession, docs: DataFrame, keep: list[str], prefix: str = "
     joined = [name for name, costs in models.items() if costs.count() > BROADCAST_GRAMS]
     arrays = {}
     for name in models.keys() - joined:
-        found = models[name].toPandas().sort_values("gram")
-        arrays[name] = spark.sparkContext.broadcast((found["gram"].to_numpy(), found["cost"].to_numpy(np.float32)))
+        grams, costs = (column.to_numpy() for column in models[name].select("gram", F.col("cost").cast("float")).toArrow().columns)
+        order = np.argsort(grams)
+        arrays[name] = spark.sparkContext.broadcast((grams[order], costs[order]))
     names = {prefix + name: kind for name, kind in MEASURES.items()} | {prefix + name: "double" for name in arrays}
     known: dict = {}
 
