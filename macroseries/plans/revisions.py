@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macroseries.plans.bronze_audit import count_bad_dates
-from macroseries.plans.clean import SERIES, chosen_sql_ctes, clean_documents
+from macroseries.plans.clean import SERIES, chosen_sql_ctes, clean_documents, usable_arrays
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -79,8 +79,7 @@ def silver_as_of_frame(snapshot_files: DataFrame, series_catalog: DataFrame, as_
     written = snapshot_files.where(F.col("modified_at") <= F.lit(as_of))
     latest = bronze.latest_versions(bronze.catalogued_versions(written, series_catalog))
     docs = bronze.with_documents(bronze.attach_content(latest, written))
-    cleaned = clean_documents(docs.where(is_usable()), SERIES)
-    return cleaned.select("series_code", "obs_date", "value")
+    return usable_arrays(docs, SERIES).select("series_code", F.inline("cleaned")).select("series_code", "obs_date", "value")
 
 
 def silver_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, clean_documents
-from macroseries.plans.bronze_audit import count_bad_dates
+from macroseries.plans.clean import CHOSEN_SQL_CTES, SERIES, usable_arrays
 from macroseries.plans.daily import DAILY_FACT_SQL_CTES, daily_fact_frame
 from macroseries.session import cut_lineage, fresh_root, path_exists
 from macroseries.sources import bronze
@@ -132,13 +131,9 @@ class DailyFactStream:
                 F.col("_prev").isNull() | (F.col("_prev") != F.col("version_id"))
             ).drop("_prev")
         docs = bronze.with_documents(bronze.attach_content(changed, batch))
-        usable = (
-            (F.size("cells") > 0)
-            & (count_bad_dates() == 0)
-        )
-        # The clean rows feed both the fact and the emptied set: cut their lineage once.
-        docs = docs.where(usable)
-        clean = cut_lineage(self.spark, clean_documents(docs, SERIES))
+        # The clean arrays feed both the fact and the emptied set: cut their lineage once.
+        arrays = cut_lineage(self.spark, usable_arrays(docs, SERIES, filled=True))
+        clean = arrays.select("series_code", F.inline("cleaned")).select("series_code", "obs_date", "value")
         (
             daily_fact_frame(clean)
             .repartition("series_code")
@@ -147,8 +142,8 @@ class DailyFactStream:
             .partitionBy("series_code")
             .parquet(self.fact)
         )
-        filled = clean.select("series_code").distinct()
-        emptied = docs.select("series_code").join(filled, "series_code", "left_anti")
+        filled = arrays.where(F.size("cleaned") > 0).select("series_code")
+        emptied = arrays.where(F.size("cleaned") == 0).select("series_code")
         before = self.emptied.read(before=batch_id)
         if before is not None:
             emptied = before.join(filled, "series_code", "left_anti").union(emptied).distinct()

@@ -1,9 +1,11 @@
 """Plan shape: keyed work never funnels into one partition, never leaves the
 JVM, and the version choice never reads object bodies."""
 
+import datetime as dt
+
 import pytest
 
-from macroseries.plans import clean, daily, history, monthly, questions
+from macroseries.plans import clean, daily, history, monthly, questions, revisions
 from macroseries.sources import bronze
 from macroseries.sources.tables import SeriesInputs
 
@@ -35,3 +37,11 @@ def test_bodies_are_scanned_once_per_query(spark, sf01):
         plan = _executed(query(spark, sf01))
         body_scans = [line for line in plan.splitlines() if "snapshot_files.parquet" in line and "content:string" in line]
         assert len(body_scans) == 1, query.__name__
+
+
+def test_only_chosen_bodies_are_parsed(spark, sf01):
+    t = SeriesInputs.load(spark, sf01)
+    moment = dt.datetime(2026, 6, 30, tzinfo=dt.timezone.utc)
+    plan = revisions.silver_as_of_frame(t.snapshot_files, t.series_catalog, moment)._jdf.queryExecution().optimizedPlan().toString()
+    above, joined = plan.split("Join", 1)
+    assert "from_json" in above and "from_json" not in joined
