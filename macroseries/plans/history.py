@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from macroseries.plans.bronze_audit import count_bad_dates
-from macroseries.plans.clean import clean_arrays
+from macroseries.plans.clean import usable_arrays
 from macroseries.plans.monthly import ECONOMY, MONTHLY_FACT_COLUMNS, monthly_fact_frame, with_economy
 from macroseries.plans.revisions import VERSION_SQL_CTES
 from macroseries.session import cut_lineage, fresh_root
@@ -157,9 +156,7 @@ def usable_states(snapshot_files: DataFrame, series_catalog: DataFrame, filled:
     applied to the results, since the bodies would be shuffled otherwise.
     """
     docs, of_catalogue = bronze.catalogued_bodies(snapshot_files, series_catalog)
-    docs = bronze.with_documents(docs)
-    usable = F.coalesce(count_bad_dates() == 0, F.lit(False))
-    states = clean_arrays(docs.where(usable & (F.size("cells") > 0) if filled else usable), ("series_code", "modified_at", "path", "version_id"))
+    states = usable_arrays(bronze.with_documents(docs), ("series_code", "modified_at", "path", "version_id"), filled)
     return states.withColumns({"dates": F.col("cleaned.obs_date"), "values": F.col("cleaned.value")}).drop("cleaned"), of_catalogue
 
 

@@ -45,3 +45,10 @@ def test_only_chosen_bodies_are_parsed(spark, sf01):
     plan = revisions.silver_as_of_frame(t.snapshot_files, t.series_catalog, moment)._jdf.queryExecution().optimizedPlan().toString()
     above, joined = plan.split("Join", 1)
     assert "from_json" in above and "from_json" not in joined
+
+
+def test_history_parses_each_body_once(spark, sf01):
+    t = SeriesInputs.load(spark, sf01)
+    states, _ = history.usable_states(t.snapshot_files, t.series_catalog, filled=True)
+    plan = states._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType(") == 1
