@@ -87,20 +87,34 @@ class WordForms(dict):
     Longer ones share the number of all words with their ending.  A capital and
     a mark at either edge are part of the form; all digits are alike."""
 
+    def __init__(self):
+        super().__init__()
+        #: The number of each form by its parts: far fewer than words, so most words need no text built.
+        self.forms: dict[tuple[str, str, bool, str], int] = {}
+
     def __missing__(self, word: bytes) -> int:
         text = word.decode("utf-8")
         core = text.strip(MARKS)
-        at = text.find(core) if core else len(text)
-        letters = core.lower() if len(core) <= WHOLE_LETTERS else "-" + core[-1:].lower()
-        letters = "".join("0" if letter.isdigit() else letter for letter in letters)
-        form = f"{text[:at][:1]} {letters} {core[:1].isupper():d} {text[at + len(core):][:1]}"
-        self[word] = number = 1 + crc32(form.encode("utf-8", "replace")) % ((1 << BITS) - 1)
+        at = 0 if len(core) == len(text) else text.find(core) if core else len(text)
+        # a core never starts with a dash, which is a mark
+        parts = (text[:at][:1], core if len(core) <= WHOLE_LETTERS else "-" + core[-1], core[:1].isupper(), text[at + len(core) :][:1])
+        number = self.forms.get(parts)
+        if number is None:
+            number = self.forms[parts] = self.number(*parts)
+        self[word] = number
         return number
 
+    @staticmethod
+    def number(before: str, letters: str, capital: bool, after: str) -> int:
+        letters = "".join("0" if letter.isdigit() else letter for letter in letters.lower())
+        form = f"{before} {letters} {capital:d} {after}"
+        return 1 + crc32(form.encode("utf-8", "replace")) % ((1 << BITS) - 1)
+
     def grams(self, words: list[bytes]) -> np.ndarray:
         """The n-gram that ends with each word; before the first word stand zeros."""
-        if len(self) > KNOWN_WORDS:
-            self.clear()
+        for known in (self, self.forms):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
         numbers = np.zeros(len(words) + WORD_ORDER - 1, np.int64)
         numbers[WORD_ORDER - 1 :] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         grams = np.zeros(len(words), np.int64)

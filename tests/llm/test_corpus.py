@@ -231,6 +231,13 @@ def test_shuffled_text_and_copied_noise_are_rejected(spark):
     assert {row.doc_id for row in perplexity.keep_good(spark, docs).collect()} == set(range(230))
 
 
+def test_words_alike_build_their_form_once(monkeypatch):
+    built = []
+    monkeypatch.setattr(perplexity, "crc32", lambda form: built.append(form) or len(built))
+    forms = perplexity.WordForms()
+    assert len(set(forms.grams([b"word%dly" % i for i in range(1000)]) & 0xFFFF)) == 1 and len(built) == 1
+
+
 def test_order_model_counts_pairs_of_word_forms(spark):
     forms = perplexity.WordForms()
     assert forms[b"walking"] == forms[b"talking"] != forms[b"Talking"] != forms[b"talking."]
