@@ -163,27 +163,26 @@ class Links:
     """Documents of one task that are joined so far."""
 
     def __init__(self, size: int):
-        self.parent = list(range(size))
+        #: The same number for documents that are joined.
+        self.group = np.arange(size)
 
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
+    def apart(self, i: int, others: np.ndarray) -> np.ndarray:
+        return others[self.group[others] != self.group[i]]
 
     def join(self, i: int, j: int) -> None:
-        self.parent[self.root(i)] = self.root(j)
+        self.group[self.group == self.group[j]] = self.group[i]
 
 
-def likely_pairs(tokens: np.ndarray, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs whose shared tokens suggest enough similarity, with the estimate.
-    Documents of two different blocks are compared only across them."""
+def likely_pairs(tokens: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document with the later ones whose shared tokens suggest enough
+    similarity, the most similar first.  Documents of two different blocks are
+    compared only across them."""
     apart = own.min() != own.max() if len(own) else False
     for i in range(len(tokens) - 1):
         alike = np.add.reduce(tokens[i + 1 :] == tokens[i], axis=1, dtype=np.uint8) / MINIMA
         at = np.flatnonzero((alike >= LEAST_ESTIMATE) & ((own[i + 1 :] != own[i]) | (not apart)))
         if len(at):
-            yield np.full(len(at), i), at + i + 1, alike[at]
+            yield i, at[np.argsort(-alike[at], kind="stable")] + i + 1
 
 
 def _columns(table: pa.Table) -> tuple[list, np.ndarray, np.ndarray]:
@@ -197,30 +196,36 @@ def likely_links(table: pa.Table) -> list[tuple[int, int]]:
     join them."""
     ids, tokens, own = _columns(table)
     links, found = Links(len(ids)), []
-    for left, right, _ in likely_pairs(tokens, own):
-        for i, j in zip(left.tolist(), right.tolist()):
-            if links.root(i) != links.root(j):
-                links.join(i, j)
-                found.append((ids[i], ids[j]))
+    for i, others in likely_pairs(tokens, own):
+        while len(others := links.apart(i, others)):
+            links.join(i, others[0])
+            found.append((ids[i], ids[others[0]]))
     return found
 
 
 def confirmed_links(table: pa.Table, shingle: int = SHINGLE) -> list[tuple[int, int]]:
-    """Confirmed links within a family: as few as join its linked documents."""
+    """Confirmed links within a family: as few as join its linked documents.
+
+    The likely pairs of near copies grow with the square of their number, so
+    only those of one document are held at a time."""
     ids, tokens, own = _columns(table)
-    sets = [frozenset(shingles(text, shingle).tolist()) for text in table.column("text").to_pylist()]
-    links, found = Links(len(ids)), []
-    pairs = list(likely_pairs(tokens, own))
-    if not pairs:
-        return found
-    left, right, alike = map(np.concatenate, zip(*pairs))
-    order = np.argsort(-alike, kind="stable")
-    for i, j in zip(left[order].tolist(), right[order].tolist()):
-        if links.root(i) != links.root(j):
-            both = len(sets[i] & sets[j])
-            if 100 * both >= PERCENT * (len(sets[i]) + len(sets[j]) - both):
-                links.join(i, j)
-                found.append((ids[i], ids[j]))
+    sets = [shingles(text, shingle) for text in table.column("text").to_pylist()]
+    # shingles are numbered from 0, so that a set is looked up in an array of marks
+    known, numbers = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
+    sets = np.split(numbers.astype(np.int32), np.cumsum([*map(len, sets)])[:-1])
+    links, found, marked = Links(len(ids)), [], np.zeros(len(known), bool)
+    for i, others in likely_pairs(tokens, own):
+        others = links.apart(i, others)
+        marked[sets[i]] = True
+        while len(others):
+            for at, j in enumerate(others.tolist(), 1):
+                both = np.count_nonzero(marked[sets[j]])
+                if 100 * both >= PERCENT * (len(sets[i]) + len(sets[j]) - both):
+                    links.join(i, j)
+                    found.append((ids[i], ids[j]))
+                    break
+            others = links.apart(i, others[at:])
+        marked[sets[i]] = False
     return found
 
 

@@ -8,10 +8,12 @@ import random
 import re
 import string
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +89,24 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {row.component_id for row in rows} == {0}
 
 
+def test_a_large_family_of_near_copies_is_linked_in_little_memory():
+    """Made-up near copies: in two families, each text has one word of its own."""
+    texts = []
+    for i in range(1000):
+        words = prose(i % 2).split()
+        words[i % 119] = f"own{i}"
+        texts.append(" ".join(words))
+    tokens = [near_duplicates.minima(near_duplicates.shingles(text)).tobytes() for text in texts]
+    table = pa.table({"doc_id": range(1000), "text": texts, "tokens": tokens, "own": pa.array([0] * 1000, pa.int32())})
+    tracemalloc.start()
+    links = near_duplicates.confirmed_links(table)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(links) == 998 and {i for link in links for i in link} == set(range(1000))
+    assert all(a % 2 == b % 2 for a, b in links)
+    assert peak < 10e6
+
+
 def test_copies_are_dropped_by_runs_of_five_words(spark):
     """Three of 120 words differ: 81 % of the runs of four words are shared, but
     only 77 % of those of five."""
